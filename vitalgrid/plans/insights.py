@@ -136,35 +136,74 @@ def county_measure_matrix(fact: DataFrame, measures: Sequence[str]) -> DataFrame
     )
 
 
+def _pair_moments(measures: Sequence[str]):
+    """Per-partition moments of every measure pair over the rows holding both
+    values, computed with matrix products (numpy) on Arrow batches."""
+    import numpy as np
+    import pandas as pd
+
+    k = len(measures)
+    ia, ib = np.triu_indices(k, 1)
+
+    def moments(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf[list(measures)].to_numpy(dtype="float64", na_value=np.nan)
+            present = (~np.isnan(x)).astype("float64")
+            x0 = np.nan_to_num(x, nan=0.0)
+            sq = x0 * x0
+            part = np.stack([
+                present.T @ present,  # n
+                x0.T @ present,  # sum of a over rows having b
+                present.T @ x0,  # sum of b over rows having a
+                sq.T @ present,
+                present.T @ sq,
+                x0.T @ x0,
+            ])
+            acc = part if acc is None else acc + part
+        if acc is not None:
+            yield pd.DataFrame({
+                "measure_a": [measures[i] for i in ia], "measure_b": [measures[j] for j in ib],
+                "n": acc[0][ia, ib].round().astype("int64"), "sa": acc[1][ia, ib], "sb": acc[2][ia, ib],
+                "saa": acc[3][ia, ib], "sbb": acc[4][ia, ib], "sab": acc[5][ia, ib],
+            })
+
+    return moments
+
+
 def measure_correlation_matrix(fact: DataFrame) -> DataFrame:
     """Pearson correlation across counties for every pair of measures present,
     over the counties having both values.
 
-    Counties become one row with a column per measure (a map-side combined
-    aggregation); all pair correlations are then one aggregation over those
-    rows, so no pair of rows is ever materialised."""
+    Counties become one row with a column per measure (map-side combined).
+    Each partition then reduces its rows to pair moments with matrix products
+    and the moments are summed per pair, so the shuffle carries one small
+    row per pair and partition, and no pair of rows is materialised."""
     measures = sorted(
         r["measure_id"] for r in with_demographics(fact).select("measure_id").distinct().collect()
     )
-    wide = county_measure_matrix(fact, measures)
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(measures) for b in measures[i + 1:]]
-    for idx, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [
-            F.count(F.when(both, F.lit(1))).alias(f"n{idx}"),
-            F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"r{idx}"),
-            F.var_pop(F.when(both, F.col(a))).alias(f"va{idx}"),
-            F.var_pop(F.when(both, F.col(b))).alias(f"vb{idx}"),
-        ]
-    if not pairs:
-        return fact.sparkSession.createDataFrame([], "measure_a string, measure_b string, n bigint, r double")
-    stats = wide.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), F.col(f"n{i}").alias("n"),
-            F.when((F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0), F.col(f"r{i}")).alias("r"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return stats.select(F.inline(F.array(*entries)))
+    spark = fact.sparkSession
+    if len(measures) < 2:
+        return spark.createDataFrame([], "measure_a string, measure_b string, n bigint, r double")
+    wide = county_measure_matrix(fact, measures).drop("county_fips")
+    schema = ("measure_a string, measure_b string, n bigint, sa double, sb double, saa double, sbb double, "
+              "sab double")
+    parts = wide.mapInPandas(_pair_moments(measures), schema)
+    sums = parts.groupBy("measure_a", "measure_b").agg(
+        *[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]]
+    )
+    n = F.col("n").cast("double")
+    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
+    va = n * F.col("saa") - F.col("sa") * F.col("sa")
+    vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
+    tol = F.lit(1e-12)
+    ok = (F.col("n") >= 2) & (va > tol * n * F.col("saa")) & (vb > tol * n * F.col("sbb"))
+    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb)))
+    all_pairs = spark.createDataFrame(
+        [(a, b) for i, a in enumerate(measures) for b in measures[i + 1:]], "measure_a string, measure_b string"
+    )
+    out = all_pairs.join(sums, ["measure_a", "measure_b"], "left")
+    return out.select(
+        "measure_a", "measure_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.when(ok, r).alias("r"),
+    )

@@ -23,14 +23,24 @@ def drop_national_and_missing(raw: DataFrame, id_col: str = "locationid") -> Dat
 
 def newest_record_order():
     """Newest data year first, then the latest publication, then the greatest
-    value with NULL values last."""
+    value with NULL values last. Copies that still differ (a field dropped in
+    one delivery) are ordered by their remaining fields, filled ones first,
+    so the choice is deterministic."""
     return [
         F.col("year").desc_nulls_last(),
         F.col("updated_at").desc_nulls_last(),
         F.col("data_value").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in TIE_BREAK_DESC],
+        *[F.col(c).asc_nulls_last() for c in TIE_BREAK_ASC],
     ]
 
 
+# Fields ordering otherwise tied records of one key.
+TIE_BREAK_DESC = ["totalpopulation", "totalpop18plus", "low_confidence_limit", "high_confidence_limit"]
+TIE_BREAK_ASC = ["locationname", "stateabbr", "statedesc", "measure", "short_question_text", "category",
+                 "categoryid", "datasource", "data_value_unit"]
+
+
 def type_measure_rows(rows: DataFrame) -> DataFrame:
     """Rename and type raw measure columns to the staged schema."""
     return rows.select(

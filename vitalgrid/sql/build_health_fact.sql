@@ -1,0 +1 @@
+SELECT * FROM fct_county_health_metrics
