@@ -344,3 +344,15 @@ def scatter_trend_line(spark, data_dir, measure="DIABETES", x="pct_uninsured"):
 
 def measure_correlation_matrix(spark, data_dir):
     return I.measure_correlation_matrix(_fact(spark, data_dir))
+
+
+def demographic_regression(spark, data_dir):
+    from vitalgrid.plans.modeling import demographic_regression as fit
+
+    return fit(_fact(spark, data_dir))
+
+
+def county_clusters(spark, data_dir, k=5):
+    from vitalgrid.plans.modeling import county_clusters as cluster
+
+    return cluster(_fact(spark, data_dir), k)
