@@ -356,3 +356,56 @@ def county_clusters(spark, data_dir, k=5):
     from vitalgrid.plans.modeling import county_clusters as cluster
 
     return cluster(_fact(spark, data_dir), k)
+
+
+# -- streaming ----------------------------------------------------------------
+
+
+def _stream_paths(spark, what):
+    base = _out_dir(spark, None, what)
+    return base, f"{base}/checkpoint"
+
+
+def _run_name(what: str) -> str:
+    return f"streams.{what}_{uuid.uuid4().hex[:12]}"
+
+
+def stream_measure_records(spark, data_dir):
+    """Stream the landed measure records into a raw measures table."""
+    from vitalgrid.streaming import records
+
+    base, ckpt = _stream_paths(spark, "stream-raw")
+    width = _models(spark, data_dir).id_width
+    return records.stream_measure_records(spark, data_dir,
+                                          f"{base}/table", ckpt, width)
+
+
+def stream_latest_records(spark, data_dir):
+    """Stream the landed records into the staged table by keyed upsert."""
+    from vitalgrid.streaming import records
+
+    base, ckpt = _stream_paths(spark, "stream-latest")
+    width = _models(spark, data_dir).id_width
+    return records.stream_latest_records(spark, data_dir,
+                                         _run_name("stg_measures"), ckpt, base, width)
+
+
+def stream_quality_counts(spark, data_dir):
+    """Running per-measure quality counts of the streamed records."""
+    from vitalgrid.streaming import records
+
+    base, ckpt = _stream_paths(spark, "stream-quality")
+    width = _models(spark, data_dir).id_width
+    return records.stream_quality_counts(spark, data_dir,
+                                         _run_name("quality_counts"), ckpt, base, width)
+
+
+def incremental_fact_refresh(spark, data_dir):
+    """Staged measures kept current by the upsert stream, then the fact
+    refreshed from them into its own table."""
+    from vitalgrid.streaming import records
+
+    m = _models(spark, data_dir)
+    staged = stream_latest_records(spark, data_dir)
+    base = _out_dir(spark, None, "fact-refresh")
+    return records.incremental_fact_refresh(staged, m.staged_demographics, m.dimension, _run_name("fact"), base)
