@@ -1,0 +1,18 @@
+SELECT county_fips, county_name, state_abbr, prevalence_pct,
+       CAST(round(mean, 2) AS DOUBLE) AS state_avg_pct,
+       CAST(round(sd, 2) AS DOUBLE) AS state_stddev,
+       CAST(round(z, 2) AS DOUBLE) AS z_score,
+       median_household_income, pct_uninsured, total_population
+FROM (
+    SELECT f.*, s.mean, s.sd, (CAST(f.prevalence_pct AS DECIMAL(18, 6)) - s.mean) / s.sd AS z
+    FROM fact_acs f
+    JOIN (
+        SELECT state_abbr, CAST(sum(prevalence_pct) AS DECIMAL(18, 2)) / CAST(count(prevalence_pct) AS DECIMAL(18, 0)) AS mean,
+               CAST(stddev_samp(CAST(prevalence_pct AS DOUBLE)) AS DECIMAL(18, 12)) AS sd
+        FROM fact_acs WHERE measure_id = 'DIABETES' AND state_abbr <> 'US'
+        GROUP BY state_abbr
+    ) s USING (state_abbr)
+    WHERE f.measure_id = 'DIABETES' AND f.state_abbr <> 'US' AND f.prevalence_pct IS NOT NULL AND s.sd <> 0
+)
+WHERE z >= 1.5
+ORDER BY z DESC, county_fips
