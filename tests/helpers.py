@@ -10,6 +10,10 @@ from decimal import Decimal
 def norm(v):
     if v is None:
         return None
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
+    if isinstance(v, (tuple, list)):
+        return tuple(norm(x) for x in v)
     if isinstance(v, Decimal):
         return round(float(v), 9)
     if isinstance(v, float):
@@ -30,7 +34,14 @@ def norm_rows(rows):
 
 
 def sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    def key(v):
+        if v is None:
+            return (True, "", 0)
+        if isinstance(v, tuple):
+            return (False, "tuple", repr(v))
+        return (False, str(type(v)), v)
+
+    return tuple(key(v) for v in row)
 
 
 def assert_same_bag(actual, expected, context=""):

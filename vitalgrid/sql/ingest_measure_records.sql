@@ -1,0 +1 @@
+SELECT * FROM raw_measures

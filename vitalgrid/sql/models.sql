@@ -16,7 +16,7 @@ raw_measures AS (
         CASE WHEN NOT isnan(TRY_CAST(trim(totalpopulation) AS DOUBLE)) THEN TRY_CAST(trim(totalpopulation) AS DOUBLE) END AS totalpopulation,
         CASE WHEN NOT isnan(TRY_CAST(trim(totalpop18plus) AS DOUBLE)) THEN TRY_CAST(trim(totalpop18plus) AS DOUBLE) END AS totalpop18plus,
         CASE WHEN length(locationid) < id_width.w THEN lpad(locationid, id_width.w, '0') ELSE locationid END AS locationid,
-        categoryid, measureid, datavaluetypeid, short_question_text, updated_at
+        categoryid, measureid, datavaluetypeid, short_question_text, geolocation, updated_at
     FROM places_raw, id_width
     WHERE datavaluetypeid = 'CrdPrv'
 ),
