@@ -101,3 +101,25 @@ def test_latest_per_key_keeps_newest_even_when_null(spark):
     )
     got = latest_per_key(df, ["k"], [F.col("year").desc(), F.col("v").desc_nulls_last()]).collect()
     assert sorted((r["k"], r["year"], r["v"]) for r in got) == [("a", 2023, None), ("b", 2023, 3.0)]
+
+
+def test_nearest_neighbours_match_brute_force(spark):
+    import numpy as np
+
+    from vitalgrid.operators.neighbors import nearest_neighbours
+
+    rng = np.random.default_rng(1)
+    n = 300
+    pts = rng.normal(size=(n, 3)).round(1)
+    pts[: n // 3] = pts[0]  # a third of the points share one profile: many exact ties
+    keys = [f"k{i:05d}" for i in range(n)]
+    df = spark.createDataFrame([(k, *map(float, p)) for k, p in zip(keys, pts)], "key string, a double, b double, c double")
+    got = nearest_neighbours(df, "key", ["a", "b", "c"], 5, band_size=16).collect()
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2))
+    mine = {}
+    for r in got:
+        mine.setdefault(r["key"], {})[r["peer_rank"]] = (r["peer_key"], r["distance"])
+    for i, k in enumerate(keys):
+        expected = sorted((d[i, j], keys[j]) for j in range(n) if j != i)[:5]
+        assert [mine[k][r][0] for r in range(1, 6)] == [e[1] for e in expected]
+        assert all(abs(mine[k][r][1] - expected[r - 1][0]) < 1e-12 for r in range(1, 6))

@@ -409,3 +409,9 @@ def incremental_fact_refresh(spark, data_dir):
     staged = stream_latest_records(spark, data_dir)
     base = _out_dir(spark, None, "fact-refresh")
     return records.incremental_fact_refresh(staged, m.staged_demographics, m.dimension, _run_name("fact"), base)
+
+
+def peer_counties(spark, data_dir, k=5):
+    from vitalgrid.plans.modeling import peer_counties as peers
+
+    return peers(_fact(spark, data_dir), k)

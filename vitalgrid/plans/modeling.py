@@ -150,3 +150,15 @@ def _sq_distance_from_assigned(centres, dims):
         d = _sq_distance(c, dims)
         expr = F.when(F.col("cluster") == i, d) if expr is None else expr.when(F.col("cluster") == i, d)
     return expr
+
+
+def peer_counties(fact: DataFrame, k: int = 5, measures: Sequence[str] = tuple(domain.CORE_MEASURES)) -> DataFrame:
+    """For every county having all ``measures``, its ``k`` most similar other
+    counties by Euclidean distance over the measures (ties by key), found
+    with the exact banded search of ``operators.neighbors``."""
+    from vitalgrid.operators.neighbors import nearest_neighbours
+
+    dims = list(measures)
+    profiles = county_measure_matrix(fact, dims).dropna(subset=dims)
+    out = nearest_neighbours(profiles, "county_fips", dims, k)
+    return out.select("county_fips", "peer_rank", F.col("peer_county_fips").alias("peer_fips"), "distance")
