@@ -23,8 +23,21 @@ from vitalgrid.sources import landed
 from vitalgrid.sources.tables import default_root, publish_table, publish_view
 
 
+_MODELS: dict = {}
+
+
 def _models(spark: SparkSession, data_dir: str, value_type: str = domain.CRUDE) -> CountyHealthModels:
-    return CountyHealthModels(spark, data_dir, value_type)
+    """The model chain of ``data_dir``, shared by the jobs of one session so
+    that the marts are planned and materialised once per session."""
+    key = (id(spark), spark.sparkContext.applicationId, data_dir, value_type)
+    if key not in _MODELS:
+        _MODELS[key] = CountyHealthModels(spark, data_dir, value_type)
+    return _MODELS[key]
+
+
+def forget_models() -> None:
+    """Drop the shared models (after the landed data changed)."""
+    _MODELS.clear()
 
 
 def _out_dir(spark: SparkSession, out_dir: str | None, what: str) -> str:
