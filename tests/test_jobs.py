@@ -168,3 +168,20 @@ def test_profiles_and_reports_run_on_odd_rows(spark, odd):
     assert dup.filter(F.col("row_count") < 2).count() == 0
     nulls = jobs.null_rate_report(spark, odd)
     assert nulls.filter(F.col("null_rows") > F.col("total_rows")).count() == 0
+
+
+def test_peer_counties_exact_and_symmetric(spark, sf001):
+    got = jobs.peer_counties(spark, sf001).toPandas()
+    fact = CountyHealthModels(spark, sf001).fact
+    dims = ["DIABETES", "OBESITY", "BPHIGH", "CHD", "STROKE", "COPD", "CASTHMA", "DEPRESSION"]
+    prof = insights.county_measure_matrix(fact, dims).dropna().toPandas().sort_values("county_fips")
+    keys = prof["county_fips"].tolist()
+    x = prof[dims].to_numpy()
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    assert (got["county_fips"] != got["peer_fips"]).all()
+    pair = {(r.county_fips, r.peer_fips): r.distance for r in got.itertuples()}
+    assert all(abs(v - pair[(b, a)]) == 0 for (a, b), v in pair.items() if (b, a) in pair)
+    for i in range(0, len(keys), 37):
+        expected = sorted((d[i, j], keys[j]) for j in range(len(keys)) if j != i)[:5]
+        mine = got[got.county_fips == keys[i]].sort_values("peer_rank")
+        assert mine["peer_fips"].tolist() == [e[1] for e in expected]
