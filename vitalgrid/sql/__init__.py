@@ -25,4 +25,6 @@ def reference_sql() -> dict[str, str]:
         if not name.endswith(".sql") or name == "models.sql":
             continue
         out[name[:-4]] = models + "\n" + entry.read_text(encoding="utf-8")
+    # The age-adjusted fact is the same chain over the other estimate variant.
+    out["age_adjusted_fact"] = models.replace("'CrdPrv'", "'AgeAdjPrv'") + "\nSELECT * FROM fct_county_health_metrics"
     return out
