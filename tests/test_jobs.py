@@ -185,3 +185,21 @@ def test_peer_counties_exact_and_symmetric(spark, sf001):
         expected = sorted((d[i, j], keys[j]) for j in range(len(keys)) if j != i)[:5]
         mine = got[got.county_fips == keys[i]].sort_values("peer_rank")
         assert mine["peer_fips"].tolist() == [e[1] for e in expected]
+
+
+def test_stream_quality_counts_equal_batch_counts(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="quality-")
+    source = f"{work}/landed"
+    first, second = _land_pages(sf0001, source, [0.4])
+    pq.write_table(second, f"{source}/places_raw-1.parquet")
+    records.stream_quality_counts(spark, source, "streams.test_quality", f"{work}/ckpt", work)
+    pq.write_table(first, f"{source}/places_raw-2.parquet")
+    got = records.stream_quality_counts(spark, source, "streams.test_quality", f"{work}/ckpt", work).collect()
+    raw = ingest.prepare_measure_records(landed.read_measure_records(spark, sf0001), 5)
+    loc, v = F.col("locationid"), F.col("data_value")
+    keys = raw.groupBy("locationid", "measureid", "year").count()
+    expected = raw.groupBy("measureid").agg(
+        F.count(F.lit(1)), F.count_if(v.isNull()), F.count_if((v < 0) | (v > 100)),
+        F.count_if(loc.isNotNull() & ~loc.rlike("^[0-9]{5}$")), F.count_if(loc.isNull()),
+    ).join(keys.groupBy("measureid").agg(F.sum(F.col("count") - 1).alias("extra")), "measureid")
+    assert_same_bag([tuple(r) for r in got], [tuple(r) for r in expected.collect()], "stream quality")
