@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid import domain
@@ -104,8 +104,36 @@ def _assign(df: DataFrame, centres: list[list[float]], dims: Sequence[str]) -> D
     return df.withColumn("cluster", F.array_min(dist)["i"].cast("int"))
 
 
+def _uniform(key: str, salt: int) -> Column:
+    """A reproducible uniform draw in (0, 1) per key, from a 64-bit hash."""
+    bits = F.xxhash64(F.col(key), F.lit(salt)).bitwiseAND(F.lit((1 << 52) - 1))
+    return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
+
+
+def plus_plus_seeds(points: DataFrame, dims: Sequence[str], k: int, key: str, seed: int = 7) -> list[list[float]]:
+    """k-means++ initial centres: each next centre is drawn with probability
+    proportional to its squared distance from the centres chosen so far.
+
+    Each draw is one aggregation: the point with the largest key
+    log(u) / D^2 (u a hashed uniform draw per key) is a weighted sample (exponential-key
+    sampling), so no point list reaches the driver. Stops early when every
+    point coincides with a chosen centre (fewer distinct profiles than k)."""
+    first = points.agg(F.max_by(F.struct(*dims), _uniform(key, seed)).alias("c")).first()["c"]
+    if first is None:
+        return []
+    centres = [[float(first[d]) for d in dims]]
+    for i in range(1, k):
+        nearest = F.least(*[_sq_distance(c, dims) for c in centres]) if len(centres) > 1 else _sq_distance(centres[0], dims)
+        weight_key = F.when(nearest > 0, F.log(_uniform(key, seed + i)) / nearest)
+        pick = points.agg(F.max_by(F.struct(*dims), weight_key).alias("c"), F.max(nearest).alias("far")).first()
+        if pick["far"] is None or pick["far"] <= 0:
+            break
+        centres.append([float(pick["c"][d]) for d in dims])
+    return centres
+
+
 def county_clusters(fact: DataFrame, k: int = 5, measures: Sequence[str] = tuple(domain.CORE_MEASURES),
-                    max_iter: int = 100) -> DataFrame:
+                    max_iter: int = 300, seed: int = 7) -> DataFrame:
     """K-means clusters of counties having all ``measures``: each county with
     its cluster and the cluster centre. Iterates to a fixed point, so every
     centre is the mean of its members and every county is at its nearest
@@ -114,9 +142,7 @@ def county_clusters(fact: DataFrame, k: int = 5, measures: Sequence[str] = tuple
     dims = list(measures)
     profiles = county_measure_matrix(fact, dims).dropna(subset=dims)
     profiles = materialize(profiles)
-    distinct = profiles.select(*dims).distinct()
-    seeds = distinct.orderBy(*dims).limit(k).collect()
-    centres = [[float(r[d]) for d in dims] for r in seeds]
+    centres = plus_plus_seeds(profiles, dims, k, "county_fips", seed)
     if not centres:
         return profiles.select("county_fips", F.lit(None).cast("int").alias("cluster"),
                                *[F.lit(None).cast("double").alias(f"c_{d.lower()}") for d in dims])

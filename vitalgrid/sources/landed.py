@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,11 +43,12 @@ def read_demographic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a landed table exists (reading it would not fail)."""
-    path = table_path(data_dir, name)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm_path))
+    """Whether a landed table can be read (its files exist and have a schema)."""
+    try:
+        spark.read.parquet(table_path(data_dir, name)).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def read_record_pages(spark: SparkSession, path: str, schema: StructType = schemas.MEASURE_RECORDS) -> DataFrame:
