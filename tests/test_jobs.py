@@ -203,3 +203,22 @@ def test_stream_quality_counts_equal_batch_counts(spark, sf0001):
         F.count_if(loc.isNotNull() & ~loc.rlike("^[0-9]{5}$")), F.count_if(loc.isNull()),
     ).join(keys.groupBy("measureid").agg(F.sum(F.col("count") - 1).alias("extra")), "measureid")
     assert_same_bag([tuple(r) for r in got], [tuple(r) for r in expected.collect()], "stream quality")
+
+
+def test_incremental_fact_refresh_rebuilds_changed_measures_only(spark, sf0001):
+    from vitalgrid.plans import marts
+
+    m = CountyHealthModels(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="fact-refresh-")
+    table = "streams.test_fact_refresh"
+    first = records.incremental_fact_refresh(m.staged_measures, m.staged_demographics, m.dimension, table, root)
+    assert first.count() == m.fact.count()
+    # a revision raises every DIABETES value by 0.10
+    bump = F.when(F.col("measure_id") == "DIABETES", F.col("prevalence_pct") + F.lit(0.1)).otherwise(
+        F.col("prevalence_pct")).cast("decimal(6,2)")
+    changed = m.staged_measures.withColumn("prevalence_pct", bump)
+    refreshed = records.incremental_fact_refresh(changed, m.staged_demographics, m.dimension, table, root)
+    expected = marts.build_health_fact(marts.enrich_measures(changed, m.staged_demographics), m.dimension)
+    assert_same_bag([tuple(r) for r in refreshed.collect()], [tuple(r) for r in expected.collect()], "refresh")
+    untouched = refreshed.filter(F.col("measure_id") != "DIABETES")
+    assert untouched.exceptAll(first.filter(F.col("measure_id") != "DIABETES")).count() == 0
