@@ -222,3 +222,28 @@ def test_incremental_fact_refresh_rebuilds_changed_measures_only(spark, sf0001):
     assert_same_bag([tuple(r) for r in refreshed.collect()], [tuple(r) for r in expected.collect()], "refresh")
     untouched = refreshed.filter(F.col("measure_id") != "DIABETES")
     assert untouched.exceptAll(first.filter(F.col("measure_id") != "DIABETES")).count() == 0
+
+
+def test_approx_state_quantiles_and_counts_within_bounds(spark, sf001):
+    got = jobs.approx_state_quantiles(spark, sf001).toPandas()
+    fact = CountyHealthModels(spark, sf001).fact
+    rows = fact.filter(F.col("has_acs_data") & (F.col("state_abbr") != "US") & F.col("prevalence_pct").isNotNull())
+    values = rows.select("state_abbr", "measure_id", F.col("prevalence_pct").cast("double").alias("v")).toPandas()
+    groups = {k: np.sort(g["v"].to_numpy()) for k, g in values.groupby(["state_abbr", "measure_id"])}
+    assert len(got) == len(groups)
+    for r in got.itertuples():
+        vals = groups[(r.state_abbr, r.measure_id)]
+        n = len(vals)
+        assert r.n_values == n
+        e = max(1.0, 0.01 * n)
+        for p, v in [(0.5, r.median_pct), (0.9, r.p90_pct)]:
+            assert v in vals
+            assert (vals < v).sum() <= p * n + e and (vals <= v).sum() >= p * n - e
+    counts = jobs.approx_profile_counts(spark, sf001).toPandas()
+    raw = CountyHealthModels(spark, sf001).raw_measures.filter(F.col("locationid").isNotNull())
+    exact = raw.groupBy("stateabbr", "measureid").agg(F.count_distinct("locationid").alias("d"),
+                                                     F.count(F.lit(1)).alias("n")).toPandas()
+    merged = counts.merge(exact, on=["stateabbr", "measureid"])
+    assert len(merged) == len(exact) == len(counts)
+    assert (merged["rows"] == merged["n"]).all()
+    assert ((merged["approx_counties"] - merged["d"]).abs() <= np.maximum(1, 0.02 * merged["d"])).all()
