@@ -79,12 +79,12 @@ def build_county_dimension(spark: SparkSession, data_dir: str, root: str | None
 
 def build_health_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The county x measure fact, written as ``fct_county_health_metrics``."""
-    return publish_table(_models(spark, data_dir).fact, R.FACT_TABLE, root)
+    return R.publish_fact(_models(spark, data_dir).fact, R.FACT_TABLE, root)
 
 
 def age_adjusted_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The fact built from age-adjusted estimates, written as its own mart."""
-    return publish_table(_models(spark, data_dir, domain.AGE_ADJUSTED).fact, R.AGE_ADJUSTED_FACT_TABLE, root)
+    return R.publish_fact(_models(spark, data_dir, domain.AGE_ADJUSTED).fact, R.AGE_ADJUSTED_FACT_TABLE, root)
 
 
 def build_wide_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

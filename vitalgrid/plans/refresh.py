@@ -22,6 +22,12 @@ DIMENSION_TABLE = "marts.dim_county_demographics"
 FACT_TABLE = "marts.fct_county_health_metrics"
 AGE_ADJUSTED_FACT_TABLE = "marts.fct_county_health_metrics_age_adjusted"
 
+def publish_fact(fact: DataFrame, name: str = FACT_TABLE, root: str | None = None) -> DataFrame:
+    """Publish the fact partitioned by measure, so analyses of one measure
+    read only its files; returns it with the fact's column order."""
+    return publish_table(fact, name, root, partition_by=["measure_id"])
+
+
 LOAD_SCHEMA = "table_name string, source_rows bigint, loaded_rows bigint, matched boolean"
 
 
@@ -99,7 +105,7 @@ def refresh_county_health(spark: SparkSession, data_dir: str, root: str | None =
         state["dim"] = publish_table(m.dimension, DIMENSION_TABLE, root)
 
     def fact():
-        state["fact"] = publish_table(m.fact, FACT_TABLE, root)
+        state["fact"] = publish_fact(m.fact, FACT_TABLE, root)
 
     def tests():
         results = quality.run_model_tests(m.staged_measures, m.staged_demographics, state["dim"], state["fact"])

@@ -1,6 +1,6 @@
 """Writers: catalog tables and CSV extracts.
 
-Tables are published as Parquet in a versioned folder and the catalog entry
+Tables are published as Parquet in a versioned folder and the catalog name
 is pointed at the new version only after the write has finished, so readers
 see the old or the new table, never a partial one, and a rerun after a stop
 simply publishes a fresh version (full refresh).
@@ -25,7 +25,13 @@ def _quote(name: str) -> str:
 
 def publish_table(df: DataFrame, name: str, root: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` (``db.table``) and
-    swap the catalog entry to it; returns the published table."""
+    point the catalog name at it; returns the published table.
+
+    The name is a catalog view over the version's folder, replaced in one
+    catalog operation (``CREATE OR REPLACE VIEW``) after the write finished:
+    readers resolve either the old or the new version, never a partial one.
+    Partitions are discovered from the folder, so a partitioned version
+    needs no partition metadata that could go stale."""
     spark = df.sparkSession
     root = (root or default_root(spark)).rstrip("/")
     db, _, table = name.rpartition(".")
@@ -36,13 +42,8 @@ def publish_table(df: DataFrame, name: str, root: str | None = None, partition_b
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {_quote(name)}")
-    else:
-        spark.catalog.createTable(name, path=location, source="parquet")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
+    columns = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT {columns} FROM parquet.`{location}`")
     return spark.table(name)
 
 
