@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from vitalgrid import domain
-from vitalgrid.functions import exact_mean, rounded_mean, rounded_stat
+from vitalgrid.functions import exact_mean, rounded_stat
 from vitalgrid.operators.materialize import join_lookup
 from vitalgrid.plans.analyses import VALUE, with_demographics
 
