@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalgrid import domain
-from vitalgrid.functions import mask_sentinel, parse_double, share_pct, zero_fill
+from vitalgrid.functions import is_national_id, mask_sentinel, parse_double, share_pct, zero_fill
 from vitalgrid.sources import landed
 from vitalgrid.sources.schemas import MEASURE_NUMERIC_FIELDS
 
@@ -27,13 +27,28 @@ class NoRecordsError(RuntimeError):
     """Raised when an ingest reads no record at all."""
 
 
+ID_WIDTH_PROBE_ROWS = 1000
+
+
+def _width_from_probe(codes, short_width: int) -> int:
+    """Majority vote over a bounded probe of codes: longer than
+    ``short_width`` means the wide release. A probe is enough because every
+    ordinary code of a release has the same width; the vote keeps a few junk
+    codes from deciding. ``take`` scans partitions incrementally, so only
+    the first rows are read, and at most ``ID_WIDTH_PROBE_ROWS`` flags reach
+    the driver."""
+    flags = [r[0] for r in codes.select((F.length("code") > short_width).alias("wide")).take(ID_WIDTH_PROBE_ROWS)]
+    if flags and sum(flags) * 2 > len(flags):
+        return domain.WIDE_ID_WIDTH
+    return domain.DEFAULT_ID_WIDTH
+
+
 def infer_id_width(records: DataFrame) -> int:
     """Location id width of a release: 5 digits, or 9 when counties are too
-    many for 3-digit county codes (seen as ids longer than 5 characters).
-
-    One aggregate over the id column (pruned to that column at the scan)."""
-    longest = records.select(F.max(F.length(F.trim("locationid"))).alias("w")).first()["w"]
-    return domain.WIDE_ID_WIDTH if longest is not None and longest > domain.DEFAULT_ID_WIDTH else domain.DEFAULT_ID_WIDTH
+    many for 3-digit county codes (ids longer than 5 characters)."""
+    loc = F.trim(F.col("locationid"))
+    codes = records.select(loc.alias("code")).filter(F.col("code").isNotNull() & ~is_national_id(F.col("code")))
+    return _width_from_probe(codes, domain.DEFAULT_ID_WIDTH)
 
 
 def prepare_measure_records(
@@ -124,8 +139,8 @@ def prepare_demographics(detail: DataFrame, profile: DataFrame, id_width: int =
 
 def detail_id_width(detail: DataFrame) -> int:
     """Id width implied by the census county codes (3 or 7 digits)."""
-    longest = detail.select(F.max(F.length(F.trim("county"))).alias("w")).first()["w"]
-    return domain.WIDE_ID_WIDTH if longest is not None and longest > 3 else domain.DEFAULT_ID_WIDTH
+    codes = detail.select(F.trim(F.col("county")).alias("code")).filter(F.col("code").isNotNull())
+    return _width_from_probe(codes, 3)
 
 
 def ingest_demographics(spark: SparkSession, data_dir: str, id_width: int | None = None) -> DataFrame:
