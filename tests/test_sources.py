@@ -43,13 +43,14 @@ def test_header_arrays_match_by_header_name(spark):
 def test_csv_and_table_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     df = spark.createDataFrame(
-        [("01001", "Small (25k–100k)", True, None), ("00002", 'Comma, "quoted"', False, 3)],
+        [("01001", "Small (25k–100k)", True, None), ("00002", 'Comma, "quoted"', False, 3),
+         ("00003", " padded name ", None, 4)],
         "k string, label string, flag boolean, n int",
     )
-    assert write_csv(df, f"{folder}/out", ["k"]) == 2
+    assert write_csv(df, f"{folder}/out", ["k"]) == 3
     back = landed.read_text_csv(spark, f"{folder}/out", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     table = publish_table(df, "testdb.roundtrip", f"{folder}/tables")
     again = publish_table(df.filter(F.col("k") == "01001"), "testdb.roundtrip", f"{folder}/tables")
     # a reader holding the earlier version keeps seeing it whole; new readers see the new one
-    assert table.count() == 2 and again.count() == 1 and spark.table("testdb.roundtrip").count() == 1
+    assert table.count() == 3 and again.count() == 1 and spark.table("testdb.roundtrip").count() == 1

@@ -91,9 +91,7 @@ def build_wide_extract(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The wide dashboard extract, written as CSV; returns its rows."""
     out = _out_dir(spark, out_dir, "wide")
     R.write_wide_extract(_models(spark, data_dir).wide, out)
-    return spark.read.option("header", True).schema(_models(spark, data_dir).wide.schema).csv(
-        f"{out}/county_health_wide"
-    )
+    return landed.read_text_csv(spark, f"{out}/county_health_wide", _models(spark, data_dir).wide.schema)
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -129,13 +129,16 @@ def build_wide_extract(fact: DataFrame, measures=tuple(domain.WIDE_MEASURES)) ->
     pivot per value plus merges; partial aggregation runs map-side."""
     rows = fact.filter(F.col("has_acs_data"))
     measures = sorted(measures)
-    aggs = [F.first(c, ignorenulls=True).alias(c) for c in WIDE_ATTRIBUTES]
+    # Attributes are meant to be constant per county; where delivered rows
+    # differ (e.g. a name with a trailing space) the greatest value is kept,
+    # so the pick does not depend on row order.
+    aggs = [F.max(c).alias(c) for c in WIDE_ATTRIBUTES]
     for m in measures:
         hit = F.col("measure_id") == F.lit(m)
-        aggs.append(F.first(F.when(hit, F.col("prevalence_pct")), ignorenulls=True).alias(f"prev_{m.lower()}"))
+        aggs.append(F.max(F.when(hit, F.col("prevalence_pct"))).alias(f"prev_{m.lower()}"))
     for m in measures:
         hit = F.col("measure_id") == F.lit(m)
-        aggs.append(F.first(F.when(hit, F.col("national_pct_rank")), ignorenulls=True).alias(f"rank_{m.lower()}"))
+        aggs.append(F.max(F.when(hit, F.col("national_pct_rank"))).alias(f"rank_{m.lower()}"))
     wide = rows.groupBy("county_fips").agg(*aggs)
     core = [f"prev_{m.lower()}" for m in domain.CORE_MEASURES if m in measures]
     return wide.withColumn("burden_index", half_even(mean_of_present(core), 2))

@@ -78,4 +78,5 @@ def read_header_arrays(spark: SparkSession, path: str, columns: list[str]) -> Da
 def read_text_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV with a header, all columns as declared (keys as text, so
     leading zeros stay); callers cast values by name."""
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -61,7 +61,17 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> in
     text with commas or quotes is quoted with '"'. Returns the number of data
     rows found in the written files."""
     out = df.orderBy(*order_by) if order_by else df
-    (out.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")
-        .csv(path))
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     spark = df.sparkSession
-    return spark.read.option("header", True).option("escape", '"').csv(path).agg(F.count(F.lit(1))).first()[0]
+    return spark.read.options(**CSV_OPTIONS).csv(path).agg(F.count(F.lit(1))).first()[0]
+
+
+# CSV dialect of the extracts: header line, '"' quoting, UTF-8, and text kept
+# exactly (Spark trims leading and trailing spaces of written values unless told not to).
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
