@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import assert_same_bag
 from vitalgrid import jobs
-from vitalgrid.sql import reference_sql
+from vitalgrid.plans.sql import reference_sql
 
 LANDED = ["places_raw", "acs_detail_raw", "acs_profile_raw"]
 SQL = reference_sql()
