@@ -247,3 +247,43 @@ def test_approx_state_quantiles_and_counts_within_bounds(spark, sf001):
     assert len(merged) == len(exact) == len(counts)
     assert (merged["rows"] == merged["n"]).all()
     assert ((merged["approx_counties"] - merged["d"]).abs() <= np.maximum(1, 0.02 * merged["d"])).all()
+
+
+def _land_clean_copy(spark, data_dir, target):
+    """A cleaned copy of the landed tables, so that every check passes: one
+    delivery per record key, values in range, no 2021 rows, complete census
+    rows with full-width codes."""
+    from pyspark.sql import Window
+
+    rec = landed.read_measure_records(spark, data_dir)
+    v = F.trim("data_value").try_cast("double")
+    key = Window.partitionBy("locationid", "measureid", "year", "datavaluetypeid").orderBy(F.col("updated_at").desc())
+    clean = (rec.filter((F.length("locationid") == 5) & F.col("year").isin("2022", "2023") & v.between(0, 100))
+             .withColumn("_rn", F.row_number().over(key)).filter(F.col("_rn") == 1).drop("_rn"))
+    clean.write.parquet(os.path.join(target, "places_raw.parquet"))
+    ok_code = (F.length("state") == 2) & (F.length("county") == 3)
+    detail = landed.read_demographic_detail(spark, data_dir)
+    numeric = [c for c in detail.columns if c.endswith("E")]
+    good = ok_code
+    for c in numeric:
+        good = good & (F.trim(c).try_cast("double") >= 1)
+    detail = detail.filter(good).dropDuplicates(["state", "county"])
+    profile = landed.read_demographic_profile(spark, data_dir)
+    profile = profile.filter(ok_code & (F.trim("DP03_0099PE").try_cast("double").between(0, 100))).dropDuplicates(["state", "county"])
+    keep = detail.select("state", "county").join(profile.select("state", "county"), ["state", "county"])
+    detail.join(keep, ["state", "county"], "left_semi").write.parquet(os.path.join(target, "acs_detail_raw.parquet"))
+    profile.join(keep, ["state", "county"], "left_semi").write.parquet(os.path.join(target, "acs_profile_raw.parquet"))
+
+
+def test_refresh_runs_every_stage_on_clean_input(spark, sf0001):
+    target = tempfile.mkdtemp(prefix="clean-")
+    _land_clean_copy(spark, sf0001, target)
+    root = tempfile.mkdtemp(prefix="refresh-")
+    status = jobs.refresh_county_health(spark, target, root).orderBy("position").collect()
+    assert [r["status"] for r in status] == ["ok"] * 12, status
+    wide = os.path.join(root, "extracts", "county_health_wide")
+    assert any(p.endswith(".csv") for p in os.listdir(wide))
+    # a rerun is a clean full refresh with the same result
+    again = jobs.refresh_county_health(spark, target, root).orderBy("position").collect()
+    assert [r["status"] for r in again] == ["ok"] * 12
+    assert spark.table("marts.fct_county_health_metrics").count() == CountyHealthModels(spark, target).fact.count()
