@@ -117,9 +117,11 @@ def test_stream_upsert_equals_batch_staging(spark, sf0001):
     assert_same_bag([tuple(r) for r in got], [tuple(r) for r in expected], "stream upsert")
 
 
-def test_county_clusters_are_a_fixed_point(spark, sf001):
-    out = jobs.county_clusters(spark, sf001).toPandas()
-    fact = CountyHealthModels(spark, sf001).fact
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_county_clusters_are_a_fixed_point(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    out = jobs.county_clusters(spark, data_dir).toPandas()
+    fact = CountyHealthModels(spark, data_dir).fact
     dims = ["DIABETES", "OBESITY", "BPHIGH", "CHD", "STROKE", "COPD", "CASTHMA", "DEPRESSION"]
     prof = insights.county_measure_matrix(fact, dims).dropna().toPandas().merge(out, on="county_fips")
     centres = out.groupby("cluster")[[f"c_{d.lower()}" for d in dims]].first()
@@ -170,9 +172,11 @@ def test_profiles_and_reports_run_on_odd_rows(spark, odd):
     assert nulls.filter(F.col("null_rows") > F.col("total_rows")).count() == 0
 
 
-def test_peer_counties_exact_and_symmetric(spark, sf001):
-    got = jobs.peer_counties(spark, sf001).toPandas()
-    fact = CountyHealthModels(spark, sf001).fact
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_peer_counties_exact_and_symmetric(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = jobs.peer_counties(spark, data_dir).toPandas()
+    fact = CountyHealthModels(spark, data_dir).fact
     dims = ["DIABETES", "OBESITY", "BPHIGH", "CHD", "STROKE", "COPD", "CASTHMA", "DEPRESSION"]
     prof = insights.county_measure_matrix(fact, dims).dropna().toPandas().sort_values("county_fips")
     keys = prof["county_fips"].tolist()
