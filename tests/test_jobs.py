@@ -291,3 +291,18 @@ def test_refresh_runs_every_stage_on_clean_input(spark, sf0001):
     again = jobs.refresh_county_health(spark, target, root).orderBy("position").collect()
     assert [r["status"] for r in again] == ["ok"] * 12
     assert spark.table("marts.fct_county_health_metrics").count() == CountyHealthModels(spark, target).fact.count()
+
+
+def test_compaction_keeps_the_staged_table(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="compact-")
+    source = f"{work}/landed"
+    first, second = _land_pages(sf0001, source, [0.5])
+    pq.write_table(first, f"{source}/places_raw-1.parquet")
+    records.stream_latest_records(spark, source, "streams.test_compact", f"{work}/ckpt", work)
+    records.compact_latest(spark, "streams.test_compact", work)
+    pq.write_table(second, f"{source}/places_raw-2.parquet")
+    got = records.stream_latest_records(spark, source, "streams.test_compact", f"{work}/ckpt", work).collect()
+    expected = jobs.stage_measures(spark, sf0001).collect()
+    assert_same_bag([tuple(r) for r in got], [tuple(r) for r in expected], "compacted upsert")
+    again = records.compact_latest(spark, "streams.test_compact", work)
+    assert again.count() == len(expected)
