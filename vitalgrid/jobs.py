@@ -426,3 +426,8 @@ def peer_counties(spark, data_dir, k=5):
     from vitalgrid.plans.modeling import peer_counties as peers
 
     return peers(_fact(spark, data_dir), k)
+
+
+def state_year_trend(spark, data_dir):
+    """State means per measure and data year, for trend views."""
+    return Q.state_year_trend(_models(spark, data_dir).raw_measures)

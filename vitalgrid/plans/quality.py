@@ -381,3 +381,25 @@ def approx_profile_counts(measures: DataFrame, rsd: float = 0.005) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("locationid", rsd).alias("approx_counties"),
     )
+
+
+def state_year_trend(measures: DataFrame) -> DataFrame:
+    """Per state, measure and data year: counties reporting and their mean
+    value, from the latest published record of each county, measure and year
+    (national rows and missing ids left out). Lines the two release years
+    up for trend views."""
+    rows = measures.filter(F.col("locationid").isNotNull() & ~is_national_id(F.col("locationid")))
+    latest = latest_per_key(
+        rows, ["locationid", "measureid", "year"],
+        [F.col("updated_at").desc_nulls_last(), F.col("data_value").desc_nulls_last()],
+    )
+    value = F.col("data_value").try_cast("decimal(6,2)")
+    per = latest.withColumn("_v", value).groupBy("stateabbr", "measureid", "year").agg(
+        F.count_distinct("locationid").alias("county_count"),
+        F.count("_v").alias("counties_with_value"),
+        rounded_mean("_v").alias("avg_value"),
+    )
+    return per.select(
+        F.col("stateabbr").alias("state_abbr"), F.col("measureid").alias("measure_id"),
+        F.col("year").alias("data_year"), "county_count", "counties_with_value", "avg_value",
+    )
