@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalgrid.operators.materialize import DEFAULT_BROADCAST_ROWS, materialize
-from vitalgrid.operators.sequence import int_div, ordered_positions
+from vitalgrid.functions.ratios import floor_div
+from vitalgrid.operators.sequence import ordered_positions
 
 _SAFETY = 1e-9
 
@@ -69,7 +70,7 @@ def nearest_neighbours(
     base = points.select(F.col(key).alias("_key"), *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(dims)])
     base = base.withColumn("_p", sum((F.col(f"_x{i}") * F.lit(u) for i, u in enumerate(axis)), F.lit(0.0)))
     placed = ordered_positions(base, [], [F.col("_p").asc(), F.col("_key").asc()], position="_pos")
-    band = int_div(F.col("_pos") - 1, F.lit(band_size).cast("long"))
+    band = floor_div(F.col("_pos") - 1, F.lit(band_size).cast("long"))
     banded = materialize(placed.withColumn("_band", band).drop("_pos"))
     bands = materialize(banded.groupBy("_band").agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi")))
     last = bands.count() - 1

@@ -22,20 +22,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
+from vitalgrid.functions.ratios import floor_div
 from vitalgrid.operators.materialize import join_lookup, materialize
 
 _PID = "_seq_pid"
 _MID = "_seq_mid"
 
 
-def int_div(a: Column, b: Column) -> Column:
-    """Exact floor division of non-negative longs; NULL when ``b`` is 0."""
-    whole = (a - F.pmod(a, b)).cast(DecimalType(20, 0))
-    return F.try_divide(whole, b.cast(DecimalType(20, 0))).cast("long")
-
-
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
@@ -141,8 +135,8 @@ def equal_count_buckets(
     i = F.col("_bk_pos") - 1
     n = F.col("_bk_n")
     kk = F.lit(k).cast("long")
-    q = int_div(n, kk)
+    q = floor_div(n, kk)
     r = n - q * kk
     big = r * (q + 1)
-    bucket = F.when(i < big, int_div(i, q + 1) + 1).otherwise(r + int_div(i - big, q) + 1)
+    bucket = F.when(i < big, floor_div(i, q + 1) + 1).otherwise(r + floor_div(i - big, q) + 1)
     return pos.withColumn(out, bucket.cast("int")).drop("_bk_pos", "_bk_n")
