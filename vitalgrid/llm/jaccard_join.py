@@ -4,8 +4,8 @@ Two documents link when their sets of word runs (shingles) have a Jaccard
 similarity of at least the threshold. The work has three steps:
 
 1. Candidates. A linked pair differs in a bounded number d of shingles. With the
-   shingles dealt into more than d parts, at least one part is equal in both, so
-   documents that have no part in common with any other are done.
+   shingles dealt into more than d parts, all but d parts are equal in both, so
+   documents with fewer parts in common with others are done.
 2. Search. Candidates that hang together are searched in blocks as a
    T-occurrence problem: a document's partners are those that occur at least T
    times in the inverted lists of its shingles. Short lists are merged, and long
@@ -37,9 +37,7 @@ THRESHOLD = 85
 #: Words of a shingle.
 SHINGLE = 4
 #: Shingles of one block of a candidate group, about.
-BLOCK_SHINGLES = 50_000
-#: Largest set size of a size class, times the largest of the class before.
-CLASS_GROWTH = 1.5
+BLOCK_SHINGLES = 400_000
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,93 +64,123 @@ def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def size_classes(size: int, threshold: int) -> list[tuple[int, int]]:
-    """(largest size, most differing shingles) of the classes that a set of ``size`` belongs to.
-
-    Sizes of a linked pair lie within the threshold of each other. So a set also
-    belongs to the next class where a partner could be in it."""
-    top, found = 4, []
-    while True:
-        lowest = top + 1
-        if found or size <= top:
-            found.append((top, 2 * top * (100 - threshold) // (100 + threshold)))
-        if found and size * 100 < lowest * threshold or len(found) == 2:
-            return found
-        top = math.ceil(top * CLASS_GROWTH)
-
-
-def signatures(hashes: np.ndarray, threshold: int) -> np.ndarray:
-    """Hashes of the parts of one set, one of which every linked set has too.
-
-    There are some parts more than a pair can differ in, as equal parts may also be
-    empty. A set with so many empty parts that only those could be equal lists them."""
-    found = []
-    for top, differing in size_classes(len(hashes), threshold):
-        parts = differing + 2 + differing // 10
+    """(number, largest size) of the classes that a set of ``size`` belongs to.
+
+    Sizes of a linked pair lie within the threshold of each other. So a partner is
+    in the same class or the next, and a set belongs to both where one could be."""
+    number, top = 0, 4
+    while top < size:
+        number, top = number + 1, -(-top * 100 // threshold)
+    here = (number, top)
+    if size * 100 < (top + 1) * threshold:
+        return [here]
+    return [here, (number + 1, -(-top * 100 // threshold))]
+
+
+def signatures(hashes: np.ndarray, threshold: int) -> list[tuple[np.ndarray, int, int]]:
+    """Signatures of one set by size class, with the class and how many a partner shares at least.
+
+    A set is dealt into parts by hash. A pair within the threshold differs in at most
+    ``differing`` shingles and so in as many parts, and all others are equal. Only
+    parts with two shingles or more count, as single ones are common by chance. A
+    set with too few of those to be sure of a shared one lists all its parts."""
+    found, size = [], len(hashes)
+    for number, top in size_classes(size, threshold):
+        pair = min(2 * top, size + size * 100 // threshold)
+        differing = pair * (100 - threshold) // (100 + threshold)
+        most = 2 * top * (100 - threshold) // (100 + threshold)
+        parts = most * 3 // 2 + 2 if most else 1
         part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         at = np.flatnonzero(np.diff(part, prepend=-1))  # hashes ascend, and so do their parts
-        sums = np.add.reduceat(mixed(hashes, 7), at)
-        label = np.uint64(top << 32)
-        found.append(mixed(sums ^ (label + part[at].astype(np.uint64)), 8))
-        if parts - len(at) >= parts - differing:
-            empty = np.setdiff1d(np.arange(parts), part)
-            found.append(mixed(label + empty.astype(np.uint64), 9))
-    return np.concatenate(found)
-
-
-def described(rows: DataFrame, shingle: int, threshold: int) -> DataFrame:
-    """Set size, 128-bit digest of the set and signatures of every document."""
+        label = np.uint64(number << 32)
+        values = mixed(np.add.reduceat(mixed(hashes, 7), at) ^ (label + part[at].astype(np.uint64)), 8)
+        strong = np.diff(at, append=size) > 1
+        least = int(strong.sum()) - differing
+        if least > 0:
+            values = values[strong]
+        else:
+            empty = np.setdiff1d(np.arange(parts), part).astype(np.uint64)
+            values = np.concatenate([values, mixed(label + empty, 9)])
+        found.append((values, number, max(least, 1)))
+    return found
+
+
+def described(rows: DataFrame, shingle: int) -> DataFrame:
+    """Set size and 128-bit digest of the set of every document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in chunks(batch.column(1)):
                 hashes, bounds = shingle_sets(batch.column(1)[start:end], shingle)
-                sizes = np.diff(bounds)
                 sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes, s))]) for s in (1, 2)]
                 high, low = ((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64) for total in sums)
-                parts = [signatures(hashes[a:b], threshold) if b > a else hashes[:0] for a, b in zip(bounds, bounds[1:])]
-                ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int64)))
+                sizes = pa.array(np.diff(bounds).astype(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[start:end], pa.array(sizes.astype(np.int64)), pa.array(high), pa.array(low), lists],
-                    ["doc_id", "n_shingles", "high", "low", "signatures"],
+                    [batch.column(0)[start:end], sizes, pa.array(high), pa.array(low)],
+                    ["doc_id", "n_shingles", "high", "low"],
                 )
 
-    return rows.mapInArrow(
-        describe, "doc_id long, n_shingles long, high long, low long, signatures array<long>"
-    )
+    return rows.mapInArrow(describe, "doc_id long, n_shingles long, high long, low long")
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that hold together all documents with a signature in common.
+def candidate_links(rows: DataFrame, shingle: int, threshold: int) -> DataFrame:
+    """Links (a, b) that hold together all documents which may have a partner.
 
-    Documents that a task sees together are linked in the task, and only the
-    smallest of them meets the rest of the corpus."""
+    A document stays if enough of its signatures occur elsewhere, and is linked with
+    the smallest document that has each. Documents that a task sees together are
+    linked in the task, and only the smallest of them meets the rest of the corpus."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
-            owner = np.repeat(batch.column(0).to_numpy(), pc.list_value_length(lists).to_numpy())
-            values = lists.flatten().to_numpy()
-            order = np.lexsort((owner, values))
-            values, owner = values[order], owner[order]
-            first = np.ones(len(values), bool)
-            first[1:] = values[1:] != values[:-1]
-            leader = owner[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
-            near = np.unique(np.stack([owner[~first], leader[~first]]), axis=1)
-            # A settled link gets a value of its own, so that it meets no others.
-            own = mixed(mixed(near[0].view(np.uint64)) ^ near[1].view(np.uint64)).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([values[first], own])),
-                    pa.array(np.concatenate([owner[first], near[0]])),
-                    pa.concat_arrays([pa.nulls(int(first.sum()), pa.int64()), pa.array(near[1])]),
-                ],
-                ["value", "a", "b"],
-            )
-
-    found = sets.select("doc_id", "signatures").mapInArrow(gather, "value long, a long, b long")
-    smallest = F.min("a").over(Window.partitionBy("value"))
-    return found.select("a", F.coalesce("b", smallest).alias("b")).where("a <> b").distinct()
+            ids = batch.column(0).to_numpy()
+            for start, end in chunks(batch.column(1)):
+                hashes, bounds = shingle_sets(batch.column(1)[start:end], shingle)
+                full = np.flatnonzero(np.diff(bounds))
+                if not len(full):
+                    continue
+                made = [(i, *x) for i in full for x in signatures(hashes[bounds[i] : bounds[i + 1]], threshold)]
+                source, parts, numbers, least = zip(*made, strict=True)
+                values = np.concatenate(parts).view(np.int64)
+                of = np.repeat(np.arange(len(made)), [len(part) for part in parts])
+                owner = ids[start:end][list(source)]
+                order = np.lexsort((owner[of], values))
+                values, of = values[order], of[order]
+                first = np.ones(len(values), bool)
+                first[1:] = values[1:] != values[:-1]
+                group = np.cumsum(first) - 1
+                shared = np.bincount(group)[group] > 1
+                leader = owner[of[np.flatnonzero(first)[group]]]
+                near, times = np.unique(np.stack([of[~first], leader[~first]]), axis=1, return_counts=True)
+                # A settled link gets a value of its own, so that it meets no others.
+                own = mixed(mixed(near[0].view(np.uint64)) ^ near[1].view(np.uint64)).view(np.int64)
+                order = np.flatnonzero(first)[np.argsort(of[first], kind="stable")]  # equal ids in a row pack well
+                of = np.concatenate([of[order], near[0]])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate([values[order], own])),
+                        pa.array(owner[of]),
+                        pa.concat_arrays([pa.nulls(len(order), pa.int64()), pa.array(near[1])]),
+                        pa.array(np.concatenate([shared[order].astype(np.int32), times.astype(np.int32)])),
+                        pa.array(np.array(numbers, np.int32)[of]),
+                        pa.array(np.array(least, np.int32)[of]),
+                    ],
+                    ["value", "a", "b", "times", "class", "least"],
+                )
+
+    found = rows.where("doc_id IS NOT NULL").mapInArrow(
+        gather, "value long, a long, b long, times int, class int, least int"
+    )
+    alike = Window.partitionBy("value")
+    shared = stored(
+        found.withColumn("smallest", F.min("a").over(alike))
+        .withColumn("elsewhere", F.count(F.lit(1)).over(alike) > 1)
+        .where("times > 0 OR elsewhere")
+        .select("a", F.coalesce("b", "smallest").alias("b"), F.greatest("times", F.lit(1)).alias("times"), "class", "least")
+        .groupBy("a", "b", "class", "least")
+        .agg(F.sum("times").alias("times"))
+    )
+    enough = shared.groupBy("a", "class").agg((F.sum("times") >= F.max("least")).alias("enough")).where("enough")
+    return shared.join(enough.select("a").distinct(), "a").select("a", "b").where("a <> b").distinct()
 
 
 def joined(hashes: np.ndarray, bounds: np.ndarray, threshold: int) -> np.ndarray:
@@ -195,14 +223,15 @@ def search(texts: DataFrame, keys: list[str], shingle: int, threshold: int) -> D
         group = group.sort_by("doc_id").combine_chunks()
         ids = group["doc_id"].to_numpy()
         hashes, bounds = shingle_sets(group["text"].combine_chunks(), shingle)
-        return pa.table({"a": ids, "b": ids[joined(hashes, bounds, threshold)]})
+        first = ids[joined(hashes, bounds, threshold)]
+        return pa.table({"a": ids[first != ids], "b": first[first != ids]})
 
     return texts.select(*keys, "doc_id", "text").groupBy(*keys).applyInArrow(within, "a long, b long")
 
 
 def links(rows: DataFrame, sets: DataFrame, shingle: int, threshold: int) -> DataFrame:
     """Links that connect all documents which the threshold connects; equal sets send one document."""
-    groups = components(candidate_links(sets.where("doc_id IS NOT NULL")))
+    groups = components(candidate_links(rows, shingle, threshold))
     firsts = sets.groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
     members = groups.join(firsts, groups["node"] == firsts["doc_id"]).select("component", "doc_id", "size")
     sizes = members.groupBy("component").agg(
@@ -217,10 +246,10 @@ def links(rows: DataFrame, sets: DataFrame, shingle: int, threshold: int) -> Dat
     placed = members.where("doc_id <> component").select("component", "block", "doc_id").unionByName(
         members.where("doc_id = component").select("component", everywhere, "doc_id")
     )
-    found = stored(search(rows.join(placed, "doc_id"), ["component", "block"], shingle, threshold).where("a <> b"))
+    found = stored(search(rows.join(placed, "doc_id"), ["component", "block"], shingle, threshold))
 
     apart = members.where("blocks > 1 AND doc_id <> component").join(
-        found.where("b <> a").select(F.col("a").alias("doc_id"), "b"), "doc_id", "left"
+        found.select(F.col("a").alias("doc_id"), "b"), "doc_id", "left"
     )
     apart = stored(apart.where("b IS NULL OR b <> component").drop("b"))
     if apart.isEmpty():
@@ -232,7 +261,7 @@ def links(rows: DataFrame, sets: DataFrame, shingle: int, threshold: int) -> Dat
         "component", "doc_id", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     )
     across = rows.join(queries.unionByName(against).distinct(), "doc_id")
-    return found.unionByName(search(across, ["component", "block", "part"], shingle, threshold).where("a <> b"))
+    return found.unionByName(search(across, ["component", "block", "part"], shingle, threshold))
 
 
 def similar_documents(
@@ -253,7 +282,7 @@ def similar_documents(
     must be whole numbers; rows that repeat an id are one document in the
     search, and a row without an id joins the documents with an equal set."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sets = stored(described(rows, shingle, threshold))
+    sets = stored(described(rows, shingle))
     some = sets.where("n_shingles > 0")
     connected = components(links(rows, some, shingle, threshold))
     firsts = some.groupBy("high", "low").agg(F.min("doc_id").alias("first"))
@@ -272,10 +301,13 @@ def drop_near_duplicates(
     shingle: int = SHINGLE,
     threshold: int = THRESHOLD,
 ) -> DataFrame:
-    """The rows of ``docs``, one for each group of similar documents, with all their columns."""
+    """The rows of ``docs``, one for each group of similar documents, with all their columns.
+
+    The smallest id of a group stays. Rows without an id stay too."""
     groups = similar_documents(docs, id_col, text_col, shingle, threshold)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    # Once stored, the ids have a known size, and Spark sends them to the texts where they are few.
+    dropped = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id")))
+    return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:
