@@ -59,13 +59,17 @@ def exact_duplicates(
     )
 
 
-def drop_exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest"
-) -> DataFrame:
-    """The rows of ``docs``, one for each different text, with all their columns."""
-    kept = exact_duplicates(docs, id_col, text_col, keep).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    rows = docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
-    return rows.dropDuplicates([id_col])
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, one for each different text, with all their columns.
+
+    The smallest id of a group stays; a row without one stays only where no row
+    of its group has an id. Hash and text are compared as in ``exact_duplicates``,
+    but the rows travel with their group, so no join follows."""
+    body = fold_ascii_case(F.col(text_col))
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(text_col))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), order.alias("order"), body.alias("body"))
+    kept = rows.groupBy(F.unhex(F.md5("body")).alias("hash"), "body").agg(F.min_by("row", "order").alias("row"))
+    return kept.select("row.*")
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
