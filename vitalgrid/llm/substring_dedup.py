@@ -96,7 +96,9 @@ def remove_repeats(
                 hashes, at, _ = anchors(words, bounds, window)
                 text = np.searchsorted(bounds, at, "right") - 1
                 first, shared = first_of_each(hashes)
-                # Rows with a place of their own are known to repeat and meet no others.
+                # The others are known to repeat. They get a place of their own in place of
+                # the hash, and so meet no rows of other tasks.
+                hashes[~first] = 0
                 yield pa.RecordBatch.from_arrays(
                     [
                         signed(hashes),
@@ -135,6 +137,7 @@ def remove_repeats(
                 order = np.lexsort((place, doc))
                 high, low, doc, place = high[order], low[order], doc[order], place[order]
                 first, _ = first_of_each(high, low)
+                high[~first] = low[~first] = 0
                 yield pa.RecordBatch.from_arrays(
                     [
                         signed(high),
