@@ -9,7 +9,6 @@ what each stage returns before the next one reads it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitalgrid.llm import decontamination, exact_dedup, jaccard_join, language, packing
 from vitalgrid.llm.storage import read_table, stored
@@ -21,9 +20,7 @@ MIN_SCORE = 0.1
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out texts without a letter and texts that are like no known language."""
     profiles = language.learn(docs.select("doc_id", "text", "lang"))
-    found = language.identify(docs, profiles)
-    rejected = found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < MIN_SCORE))
-    return docs.join(rejected.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    return language.keep_identified(docs, profiles, MIN_SCORE)
 
 
 def keep_different_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -214,10 +214,22 @@ def find_passages(
     return reduce(DataFrame.unionByName, map(search, blocks(items)))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    held = find_passages(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias("_held_id")).distinct()
-    return docs.join(held, docs[id_col].eqNullSafe(held["_held_id"]), "left_anti")
+    at = docs.columns.index(text_col)
+
+    def without(docs: DataFrame, block: list[tuple[object, str]]) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            passages = Passages(block)
+            for rows in batches:
+                clean = np.ones(rows.num_rows, bool)
+                clean[[hit[0] for hit in passages.find(text.as_py() for text in rows.column(at))]] = False
+                yield rows.filter(pa.array(clean))
+
+        return docs.mapInArrow(keep, docs.schema)
+
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
+    return reduce(without, blocks(items), docs)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

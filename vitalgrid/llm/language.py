@@ -8,7 +8,7 @@ texts, and a text gets the language whose vector lies closest by cosine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +135,23 @@ def learn(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> dict[str, np.
     return {row["lang"]: unit(np.array([x["value"] for x in row["vector"]])) for row in sums.collect()}
 
 
+def search(profiles: dict[str, np.ndarray]) -> Callable[[Profiles, list[str | None]], tuple[list[str], np.ndarray]]:
+    """A function that gives texts the closest language and its cosine."""
+    names = sorted(profiles)
+    table = np.stack([profiles[name] for name in names]).astype(np.float32) if names else None
+
+    def nearest(vectors_of: Profiles, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        vectors = unit(vectors_of.of(texts))
+        if table is None:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        cosines = vectors @ table.T
+        blank = ~vectors.any(axis=1)
+        langs = [UNDETERMINED if none else names[i] for i, none in zip(cosines.argmax(axis=1), blank, strict=True)]
+        return langs, np.clip(np.where(blank, 0, cosines.max(axis=1)), 0, 1)
+
+    return nearest
+
+
 def identify(
     docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -142,21 +159,12 @@ def identify(
 
     A text that is NULL or has no letter gets ``und`` with a score of 0, and so
     does every text where no language was learned."""
-    names = sorted(profiles)
-    table = np.stack([profiles[name] for name in names]).astype(np.float32) if names else None
+    nearest = search(profiles)
 
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors_of = Profiles()
         for rows in batches:
-            vectors = unit(vectors_of.of(rows.column(1).to_pylist()))
-            blank = ~vectors.any(axis=1)
-            if table is None:
-                langs, scores = [UNDETERMINED] * len(vectors), np.zeros(len(vectors))
-            else:
-                cosines = vectors @ table.T
-                best = cosines.argmax(axis=1)
-                langs = [UNDETERMINED if none else names[i] for i, none in zip(best, blank, strict=True)]
-                scores = np.clip(np.where(blank, 0, cosines.max(axis=1)), 0, 1)
+            langs, scores = nearest(vectors_of, rows.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                 ["doc_id", "lang_pred", "score"],
@@ -164,7 +172,23 @@ def identify(
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(nearest, f"doc_id {kind}, lang_pred string, score double")
+    return rows.mapInArrow(label, f"doc_id {kind}, lang_pred string, score double")
+
+
+def keep_identified(
+    docs: DataFrame, profiles: dict[str, np.ndarray], min_score: float, text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` whose text has a language with a cosine of ``min_score``
+    or more, with all their columns; texts without a letter go."""
+    nearest, at = search(profiles), docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors_of = Profiles()
+        for rows in batches:
+            langs, scores = nearest(vectors_of, rows.column(at).to_pylist())
+            yield rows.filter(pa.array((np.array(langs) != UNDETERMINED) & (scores >= min_score)))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def identified_documents(spark: SparkSession, folder: str) -> DataFrame:
