@@ -306,3 +306,25 @@ def test_compaction_keeps_the_staged_table(spark, sf0001):
     assert_same_bag([tuple(r) for r in got], [tuple(r) for r in expected], "compacted upsert")
     again = records.compact_latest(spark, "streams.test_compact", work)
     assert again.count() == len(expected)
+
+
+def test_id_width_counts_every_row(spark):
+    odd = spark.range(1500).selectExpr("'01001' AS locationid")
+    usual = spark.range(4000).selectExpr("'010010001' AS locationid")
+    assert ingest.infer_id_width(odd.coalesce(1).union(usual.coalesce(1))) == 9
+    assert ingest.infer_id_width(odd) == 5
+
+
+def test_changed_input_gives_new_marts_and_folders_are_streamed(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="landed-")
+    for name in ("acs_detail_raw", "acs_profile_raw"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    records_in = spark.read.parquet(f"{sf0001}/places_raw.parquet").repartition(3)
+    records_in.write.parquet(f"{folder}/places_raw.parquet")
+    before = jobs.ingest_measure_records(spark, folder).count()
+    streamed = records.stream_measure_records(spark, folder, f"{folder}/out", f"{folder}/ckpt")
+    assert streamed.count() == before > 0
+    records_in.limit(50).write.mode("append").parquet(f"{folder}/places_raw.parquet")
+    after = jobs.ingest_measure_records(spark, folder).count()
+    assert after > before
+    assert records.stream_measure_records(spark, folder, f"{folder}/out", f"{folder}/ckpt").count() == after

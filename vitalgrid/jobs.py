@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalgrid import domain
 from vitalgrid.plans import analyses as A
@@ -27,16 +28,25 @@ _MODELS: dict = {}
 
 
 def _models(spark: SparkSession, data_dir: str, value_type: str = domain.CRUDE) -> CountyHealthModels:
-    """The model chain of ``data_dir``, shared by the jobs of one session so
-    that the marts are planned and materialised once per session."""
+    """The model chain of ``data_dir``, shared by the jobs of one session until
+    a landed file changes, so that the marts are materialised once for each state
+    of the input."""
     key = (id(spark), spark.sparkContext.applicationId, data_dir, value_type)
-    if key not in _MODELS:
-        _MODELS[key] = CountyHealthModels(spark, data_dir, value_type)
-    return _MODELS[key]
+    state = _input_state(spark, data_dir)
+    if key not in _MODELS or _MODELS[key][0] != state:
+        _MODELS[key] = (state, CountyHealthModels(spark, data_dir, value_type))
+    return _MODELS[key][1]
+
+
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """A digest of the landed files' paths, sizes and times; reads no content."""
+    files = spark.read.format("binaryFile").load(f"{data_dir.rstrip('/')}/*_raw.parquet")
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return tuple(files.agg(F.count(F.lit(1)), digest).first())
 
 
 def forget_models() -> None:
-    """Drop the shared models (after the landed data changed)."""
+    """Drop the shared models, to free what they hold."""
     _MODELS.clear()
 
 

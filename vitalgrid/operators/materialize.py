@@ -9,29 +9,26 @@ the bound.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are broadcast; larger ones are shuffled.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def checkpoint_dir(df: DataFrame) -> str | None:
-    return df.sparkSession.sparkContext.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; where none is set, one under the warehouse."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(f"{warehouse}/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return a DataFrame reading the stored result.
-
-    Uses a reliable checkpoint when the session names a checkpoint folder;
-    otherwise keeps the rows in executor memory and disk (recomputed from
-    lineage if an executor is lost)."""
-    if checkpoint_dir(df):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    """Compute ``df`` once and return a DataFrame reading the stored result."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def join_lookup(

@@ -397,9 +397,9 @@ def dental_diabetes_pairs(raw_measures: DataFrame, fact: DataFrame, x: str = "DE
 # -- outliers, disparities, distributions -------------------------------------
 
 
-def state_outliers_all_measures(fact: DataFrame, z: float = 1.5) -> DataFrame:
-    """Counties at least ``z`` sample deviations above their state mean, for
-    every measure. State statistics are a small aggregated table joined back
+def _outliers(fact: DataFrame, z: float) -> DataFrame:
+    """Counties at least ``z`` sample deviations above their state mean, with the
+    exact ratio as ``_z``. State statistics are a small aggregated table joined back
     (broadcast after a size check)."""
     rows = with_demographics(fact).filter(F.col("state_abbr") != domain.NATIONAL_STATE)
     stats = rows.groupBy("state_abbr", "measure_id").agg(
@@ -407,21 +407,28 @@ def state_outliers_all_measures(fact: DataFrame, z: float = 1.5) -> DataFrame:
         F.stddev_samp(VALUE).try_cast(DecimalType(38, 12)).alias("_sd"),
     )
     joined = join_lookup(rows.filter(F.col(VALUE).isNotNull()), stats, ["state_abbr", "measure_id"])
-    zval = F.try_divide(F.col(VALUE).cast(DecimalType(18, 6)) - F.col("_mean"), F.col("_sd"))
+    # Narrow operands leave the quotient 18 decimals; wide ones would cut it to 6.
+    above = (F.col(VALUE).cast(DecimalType(18, 6)) - F.col("_mean")).cast(DecimalType(20, 12))
+    zval = F.try_divide(above, F.col("_sd").cast(DecimalType(20, 12)))
     out = joined.withColumn("_z", F.when(F.col("_sd") != 0, zval)).filter(F.col("_z") >= F.lit(z))
     return out.select(
         "measure_id", "county_fips", "county_name", "state_abbr", VALUE,
         rounded_stat(F.col("_mean")).alias("state_avg_pct"),
         rounded_stat(F.col("_sd")).alias("state_stddev"),
         rounded_stat(F.col("_z")).alias("z_score"),
-        "median_household_income", "pct_uninsured", "total_population",
+        "median_household_income", "pct_uninsured", "total_population", "_z",
     )
 
 
+def state_outliers_all_measures(fact: DataFrame, z: float = 1.5) -> DataFrame:
+    """Within-state high outliers of every measure."""
+    return _outliers(fact, z).drop("_z")
+
+
 def state_outliers(fact: DataFrame, measure: str = "DIABETES", z: float = 1.5) -> DataFrame:
     """One measure's within-state high outliers, highest z first."""
-    out = state_outliers_all_measures(fact.filter(F.col("measure_id") == measure), z)
-    return out.drop("measure_id").orderBy(F.col("z_score").desc(), F.col("county_fips"))
+    out = _outliers(fact.filter(F.col("measure_id") == measure), z)
+    return out.orderBy(F.col("_z").desc(), F.col("county_fips")).drop("measure_id", "_z")
 
 
 def state_disparity_all_measures(fact: DataFrame, min_entities: int = 5) -> DataFrame:

@@ -27,20 +27,11 @@ class NoRecordsError(RuntimeError):
     """Raised when an ingest reads no record at all."""
 
 
-ID_WIDTH_PROBE_ROWS = 1000
-
-
-def _width_from_probe(codes, short_width: int) -> int:
-    """Majority vote over a bounded probe of codes: longer than
-    ``short_width`` means the wide release. A probe is enough because every
-    ordinary code of a release has the same width; the vote keeps a few junk
-    codes from deciding. ``take`` scans partitions incrementally, so only
-    the first rows are read, and at most ``ID_WIDTH_PROBE_ROWS`` flags reach
-    the driver."""
-    flags = [r[0] for r in codes.select((F.length("code") > short_width).alias("wide")).take(ID_WIDTH_PROBE_ROWS)]
-    if flags and sum(flags) * 2 > len(flags):
-        return domain.WIDE_ID_WIDTH
-    return domain.DEFAULT_ID_WIDTH
+def _width(codes: DataFrame, short_width: int) -> int:
+    """Id width of a release by its ``code`` column: wide if most codes are longer
+    than ``short_width``. Counts every row, but reads one column only."""
+    wide, every = codes.agg(F.count_if(F.length("code") > short_width), F.count("code")).first()
+    return domain.WIDE_ID_WIDTH if 2 * wide > every else domain.DEFAULT_ID_WIDTH
 
 
 def infer_id_width(records: DataFrame) -> int:
@@ -48,7 +39,7 @@ def infer_id_width(records: DataFrame) -> int:
     many for 3-digit county codes (ids longer than 5 characters)."""
     loc = F.trim(F.col("locationid"))
     codes = records.select(loc.alias("code")).filter(F.col("code").isNotNull() & ~is_national_id(F.col("code")))
-    return _width_from_probe(codes, domain.DEFAULT_ID_WIDTH)
+    return _width(codes, domain.DEFAULT_ID_WIDTH)
 
 
 def prepare_measure_records(
@@ -140,7 +131,7 @@ def prepare_demographics(detail: DataFrame, profile: DataFrame, id_width: int =
 def detail_id_width(detail: DataFrame) -> int:
     """Id width implied by the census county codes (3 or 7 digits)."""
     codes = detail.select(F.trim(F.col("county")).alias("code")).filter(F.col("code").isNotNull())
-    return _width_from_probe(codes, 3)
+    return _width(codes, 3)
 
 
 def ingest_demographics(spark: SparkSession, data_dir: str, id_width: int | None = None) -> DataFrame:

@@ -60,7 +60,8 @@ def quartile_gap(fact: DataFrame, segment: str = "income_quartile") -> DataFrame
         exact_mean(F.when(F.col(segment) == 4, F.col(VALUE))).alias("_q4"),
     ).filter(F.col("_q1").isNotNull() & F.col("_q4").isNotNull())
     gap = F.col("_q1") - F.col("_q4")
-    rel = F.when(F.col("_q4") != 0, F.try_divide(gap * F.lit(100), F.col("_q4")))
+    narrow = "decimal(20,12)"  # wide operands would cut the quotient to 6 decimals
+    rel = F.when(F.col("_q4") != 0, F.try_divide((gap * F.lit(100)).cast(narrow), F.col("_q4").cast(narrow)))
     return stats.select(
         F.lit(segment).alias("segment"),
         "measure_id",

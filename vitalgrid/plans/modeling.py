@@ -47,13 +47,15 @@ def _solver(regressors: Sequence[str], terms: Sequence[str]):
         coef = [None] * (k + 1)
         r2 = None
         scale = np.sqrt(np.diag(sxx))
-        if n > k and np.all(scale > 0):
-            z = sxx / np.outer(scale, scale)
-            if np.linalg.matrix_rank(z, tol=1e-10) == k:
-                b = np.linalg.solve(z, sxy / scale) / scale
-                coef = [float(my - means @ b), *[float(v) for v in b]]
-                if syy > 0:
-                    r2 = float(1.0 - (syy - b @ sxy) / syy)
+        varies = scale > 0
+        z = sxx[np.ix_(varies, varies)] / np.outer(scale[varies], scale[varies])
+        # Least squares also fits regressors that depend on each other; only their
+        # coefficients are not unique then.
+        b = np.linalg.lstsq(z, sxy[varies] / scale[varies], rcond=1e-10)[0] / scale[varies]
+        if syy > 0:
+            r2 = float(b @ sxy[varies] / syy)
+        if n > k and varies.all() and np.linalg.matrix_rank(z, tol=1e-10) == k:
+            coef = [float(my - means @ b), *[float(v) for v in b]]
         return pd.DataFrame({
             "measure_id": [row["measure_id"]] * (k + 1), "term": terms, "coefficient": coef,
             "n": [n] * (k + 1), "r2": [r2] * (k + 1),
@@ -138,7 +140,8 @@ def county_clusters(fact: DataFrame, k: int = 5, measures: Sequence[str] = tuple
     its cluster and the cluster centre. Iterates to a fixed point, so every
     centre is the mean of its members and every county is at its nearest
     centre; an empty cluster is re-seeded with the county farthest from its
-    centre, so min(k, distinct profiles) clusters are non-empty."""
+    centre, so min(k, distinct profiles) clusters are non-empty. Raises an error
+    if ``max_iter`` rounds do not reach a fixed point."""
     dims = list(measures)
     profiles = county_measure_matrix(fact, dims).dropna(subset=dims)
     profiles = materialize(profiles)
@@ -147,11 +150,14 @@ def county_clusters(fact: DataFrame, k: int = 5, measures: Sequence[str] = tuple
         return profiles.select("county_fips", F.lit(None).cast("int").alias("cluster"),
                                *[F.lit(None).cast("double").alias(f"c_{d.lower()}") for d in dims])
     for _ in range(max_iter):
+        # Decimal sums do not depend on the order of the rows, so a fixed point is met exactly.
         assigned = _assign(profiles, centres, dims)
-        stats = assigned.groupBy("cluster").agg(*[F.avg(d).alias(d) for d in dims]).collect()
+        stats = assigned.groupBy("cluster").agg(
+            F.count(F.lit(1)).alias("size"), *[F.sum(F.col(d).cast("decimal(18,6)")).alias(d) for d in dims]
+        ).collect()
         new = [list(c) for c in centres]
         for r in stats:
-            new[r["cluster"]] = [float(r[d]) for d in dims]
+            new[r["cluster"]] = [float(r[d] / r["size"]) for d in dims]
         filled = {r["cluster"] for r in stats}
         empty = [i for i in range(len(centres)) if i not in filled]
         if empty:
@@ -162,6 +168,8 @@ def county_clusters(fact: DataFrame, k: int = 5, measures: Sequence[str] = tuple
         if new == centres:
             break
         centres = new
+    else:
+        raise RuntimeError(f"no fixed point after {max_iter} rounds; allow more with max_iter")
     final = _assign(profiles, centres, dims)
     centre_cols = [
         F.element_at(F.array(*[F.lit(c[j]) for c in centres]), F.col("cluster") + 1).alias(f"c_{d.lower()}")

@@ -73,9 +73,11 @@ def validate_raw_inputs(
     results.append(count_result(extra_rows(measures, DUPLICATE_KEY), "no_duplicates", ",".join(DUPLICATE_KEY), HARD))
 
     prefix = F.substring(loc, 1, 2)
+    state = F.when(prefix.rlike("^[0-9]{2}$"), prefix.cast("int"))
+    is_state = F.coalesce(state.between(1, domain.LAST_STATE) & ~state.isin(domain.UNASSIGNED_STATES), F.lit(False))
     bad = measures.agg(
         F.array_join(
-            F.sort_array(F.collect_set(F.when(loc.isNotNull() & ~prefix.isin(domain.VALID_STATE_PREFIXES), prefix))),
+            F.sort_array(F.collect_set(F.when(loc.isNotNull() & ~is_state, prefix))),
             ",",
         ).alias("observed")
     )
