@@ -11,21 +11,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitalgrid.operators.materialize import shared_folder
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; where none is set, one under the warehouse."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        context.setCheckpointDir(f"{warehouse}/_checkpoints")
-    return context.getCheckpointDir().rstrip("/")
-
-
 def stored(df: DataFrame, codec: str = "zstd") -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and return a reader of it.
 
