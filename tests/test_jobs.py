@@ -180,7 +180,7 @@ def test_peer_counties_exact_and_symmetric(spark, folder):
     dims = ["DIABETES", "OBESITY", "BPHIGH", "CHD", "STROKE", "COPD", "CASTHMA", "DEPRESSION"]
     prof = insights.county_measure_matrix(fact, dims).dropna().toPandas().sort_values("county_fips")
     keys = prof["county_fips"].tolist()
-    x = prof[dims].to_numpy()
+    x = np.rint(prof[dims].to_numpy() * 100)  # whole hundredths, so that equal distances are equal
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     assert (got["county_fips"] != got["peer_fips"]).all()
     pair = {(r.county_fips, r.peer_fips): r.distance for r in got.itertuples()}
@@ -196,9 +196,9 @@ def test_stream_quality_counts_equal_batch_counts(spark, sf0001):
     source = f"{work}/landed"
     first, second = _land_pages(sf0001, source, [0.4])
     pq.write_table(second, f"{source}/places_raw-1.parquet")
-    records.stream_quality_counts(spark, source, "streams.test_quality", f"{work}/ckpt", work)
+    records.stream_quality_counts(spark, source, f"{work}/counts", f"{work}/ckpt")
     pq.write_table(first, f"{source}/places_raw-2.parquet")
-    got = records.stream_quality_counts(spark, source, "streams.test_quality", f"{work}/ckpt", work).collect()
+    got = records.stream_quality_counts(spark, source, f"{work}/counts", f"{work}/ckpt").collect()
     raw = ingest.prepare_measure_records(landed.read_measure_records(spark, sf0001), 5)
     loc, v = F.col("locationid"), F.col("data_value")
     keys = raw.groupBy("locationid", "measureid", "year").count()
@@ -300,6 +300,7 @@ def test_compaction_keeps_the_staged_table(spark, sf0001):
     pq.write_table(first, f"{source}/places_raw-1.parquet")
     records.stream_latest_records(spark, source, "streams.test_compact", f"{work}/ckpt", work)
     records.compact_latest(spark, "streams.test_compact", work)
+    assert os.listdir(f"{work}/streams/test_compact/compacted") == ["through_batch=0"]
     pq.write_table(second, f"{source}/places_raw-2.parquet")
     got = records.stream_latest_records(spark, source, "streams.test_compact", f"{work}/ckpt", work).collect()
     expected = jobs.stage_measures(spark, sf0001).collect()

@@ -23,3 +23,12 @@ def percent_half_up(part: Column, whole: Column, decimals: int = 2) -> Column:
     num = part * F.lit(2 * 100 * unit) + whole
     den = whole * F.lit(2)
     return F.when(whole != 0, floor_div(num, den).cast("double") / F.lit(float(unit)))
+
+
+def rounded_ratio(num: Column, den: Column, decimals: int) -> Column:
+    """``num / den`` for whole decimals, ``den`` not negative, rounded half away from
+    zero at ``decimals`` with integer arithmetic, as a double; NULL when ``den`` is 0."""
+    unit = 10**decimals
+    doubled = F.abs(num).cast(DecimalType(34, 0)) * F.lit(2 * unit) + den
+    size = floor_div(doubled.cast(DecimalType(38, 0)), (den * 2).cast(DecimalType(38, 0))).cast("double") / F.lit(float(unit))
+    return F.when(den != 0, F.when(num < 0, -size).otherwise(size))

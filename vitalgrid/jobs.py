@@ -9,6 +9,7 @@ output folder; by default a fresh folder under the session's warehouse.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from vitalgrid import domain
 from vitalgrid.plans import analyses as A
 from vitalgrid.plans import insights as I
 from vitalgrid.plans import quality as Q
+from vitalgrid.plans import geography, ingest, releases, repair
 from vitalgrid.plans import refresh as R
 from vitalgrid.plans.models import CountyHealthModels
-from vitalgrid.sources import landed
+from vitalgrid.sources import landed, payloads, schemas
 from vitalgrid.sources.tables import default_root, publish_table, publish_view
 
 
@@ -57,14 +59,78 @@ def _out_dir(spark: SparkSession, out_dir: str | None, what: str) -> str:
 # -- ingest, staging and marts ------------------------------------------------
 
 
-def ingest_measure_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed measure records -> raw measures (crude rows, parsed, padded)."""
-    return _models(spark, data_dir).raw_measures
+def ingest_measure_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Landed measure records -> raw measures (crude rows, parsed, padded), written as
+    the raw measures table. Fails, and writes nothing, if no record has landed."""
+    m = _models(spark, data_dir)
+    ingest.require_rows(m.landed_measures, "measure records")
+    return R.ingest_table(m.raw_measures, R.RAW_MEASURES_TABLE, Q.profile_measure_records, root)
+
+
+def ingest_demographics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Landed census payloads -> raw demographics, written as their raw table."""
+    m = _models(spark, data_dir)
+    return R.ingest_table(m.raw_demographics, R.RAW_DEMOGRAPHICS_TABLE, Q.profile_demographics, root)
+
+
+def ingest_measure_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """JSON pages of the measures API -> the raw measures table. Unreadable pages go to
+    a table of their own; fails, and writes no measures, if no page holds a record."""
+    records, unreadable = payloads.read_measure_pages(landed.read_measure_page_texts(spark, data_dir))
+    publish_table(unreadable, R.UNREADABLE_PAGES_TABLE, root)
+    ingest.require_rows(records, "measure records")
+    raw = ingest.prepare_measure_records(records, ingest.infer_id_width(records))
+    return R.ingest_table(raw, R.RAW_MEASURES_TABLE, Q.profile_measure_records, root)
+
 
+def ingest_census_payloads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """JSON responses of both census endpoints -> the raw demographics table. Unreadable
+    responses go to a table of their own."""
+    responses = landed.read_census_response_texts(spark, data_dir)
 
-def ingest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed census payloads -> raw demographics."""
-    return _models(spark, data_dir).raw_demographics
+    def endpoint(name, schema):
+        return payloads.read_census_responses(responses.filter(F.col("endpoint") == name), schema.names)
+
+    detail, bad_detail = endpoint("detail", schemas.ACS_DETAIL)
+    profile, bad_profile = endpoint("profile", schemas.ACS_PROFILE)
+    publish_table(bad_detail.unionByName(bad_profile), R.UNREADABLE_CENSUS_TABLE, root)
+    raw = ingest.prepare_demographics(detail, profile, ingest.detail_id_width(detail))
+    return R.ingest_table(raw, R.RAW_DEMOGRAPHICS_TABLE, Q.profile_demographics, root)
+
+
+def repair_measure_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Raw measures without the records that fail a hard check, written as the raw
+    measures table; the removed ones go to a table of their own with the reason."""
+    m = _models(spark, data_dir)
+    kept, removed = repair.repair_measure_records(m.raw_measures, m.id_width)
+    publish_table(removed, R.QUARANTINED_MEASURES_TABLE, root)
+    return publish_table(kept, R.RAW_MEASURES_TABLE, root)
+
+
+def refresh_measures_only(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The fact from repaired measures alone, before any demographics have landed."""
+    repaired = repair_measure_records(spark, data_dir, root)
+    return R.refresh_measures_only(repaired, _models(spark, data_dir).id_width, root)
+
+
+def build_metrics_timeseries(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The county x measure x year fact over all releases, written as its own mart."""
+    m = _models(spark, data_dir)
+    series = releases.build_metrics_timeseries(
+        m.landed_measures, landed.read_archived_releases(spark, data_dir), m.id_width
+    )
+    return R.publish_fact(series, R.TIMESERIES_TABLE, root)
+
+
+def county_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly trend of each measure in each county, ranked by how fast it rises."""
+    return releases.county_trend_lines(build_metrics_timeseries(spark, data_dir))
+
+
+def geographic_hot_spots(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Each county and measure beside its nearest neighbours and the nation."""
+    m = _models(spark, data_dir)
+    return geography.geographic_hot_spots(m.raw_measures, m.staged_measures, k)
 
 
 def stage_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,54 +448,51 @@ def county_clusters(spark, data_dir, k=5):
 # -- streaming ----------------------------------------------------------------
 
 
-def _stream_paths(spark, what):
-    base = _out_dir(spark, None, what)
-    return base, f"{base}/checkpoint"
+def _stream_folder(spark: SparkSession, data_dir: str, what: str, root: str | None) -> str:
+    """Where the stream ``what`` over ``data_dir`` keeps its table and its progress."""
+    source = hashlib.blake2b(data_dir.rstrip("/").encode(), digest_size=8).hexdigest()
+    return f"{(root or default_root(spark)).rstrip('/')}/streams/{what}_{source}"
 
 
-def _run_name(what: str) -> str:
-    return f"streams.{what}_{uuid.uuid4().hex[:12]}"
-
-
-def stream_measure_records(spark, data_dir):
-    """Stream the landed measure records into a raw measures table."""
+def stream_measure_records(spark, data_dir, root=None):
+    """Stream the landed measure records into a raw measures table. Like every stream
+    here, it goes on where the last call over the same folder and ``root`` stopped."""
     from vitalgrid.streaming import records
 
-    base, ckpt = _stream_paths(spark, "stream-raw")
-    width = _models(spark, data_dir).id_width
-    return records.stream_measure_records(spark, data_dir,
-                                          f"{base}/table", ckpt, width)
+    base = _stream_folder(spark, data_dir, "raw", root)
+    return records.stream_measure_records(spark, data_dir, f"{base}/table", f"{base}/checkpoint",
+                                          _models(spark, data_dir).id_width)
 
 
-def stream_latest_records(spark, data_dir):
+def stream_latest_records(spark, data_dir, root=None):
     """Stream the landed records into the staged table by keyed upsert."""
     from vitalgrid.streaming import records
 
-    base, ckpt = _stream_paths(spark, "stream-latest")
-    width = _models(spark, data_dir).id_width
-    return records.stream_latest_records(spark, data_dir,
-                                         _run_name("stg_measures"), ckpt, base, width)
+    base = _stream_folder(spark, data_dir, "latest", root)
+    table = "streams." + base.rsplit("/", 1)[1]
+    return records.stream_latest_records(spark, data_dir, table, f"{base}/checkpoint", base,
+                                         _models(spark, data_dir).id_width)
 
 
-def stream_quality_counts(spark, data_dir):
+def stream_quality_counts(spark, data_dir, root=None):
     """Running per-measure quality counts of the streamed records."""
     from vitalgrid.streaming import records
 
-    base, ckpt = _stream_paths(spark, "stream-quality")
-    width = _models(spark, data_dir).id_width
-    return records.stream_quality_counts(spark, data_dir,
-                                         _run_name("quality_counts"), ckpt, base, width)
+    base = _stream_folder(spark, data_dir, "quality", root)
+    return records.stream_quality_counts(spark, data_dir, f"{base}/counts", f"{base}/checkpoint",
+                                         _models(spark, data_dir).id_width)
 
 
-def incremental_fact_refresh(spark, data_dir):
-    """Staged measures kept current by the upsert stream, then the fact
-    refreshed from them into its own table."""
+def incremental_fact_refresh(spark, data_dir, root=None):
+    """Staged measures kept current by the upsert stream, then the fact refreshed from
+    them into its own table; measures that did not change are kept as they are."""
     from vitalgrid.streaming import records
 
     m = _models(spark, data_dir)
-    staged = stream_latest_records(spark, data_dir)
-    base = _out_dir(spark, None, "fact-refresh")
-    return records.incremental_fact_refresh(staged, m.staged_demographics, m.dimension, _run_name("fact"), base)
+    staged = stream_latest_records(spark, data_dir, root)
+    base = _stream_folder(spark, data_dir, "fact", root)
+    table = "streams." + base.rsplit("/", 1)[1]
+    return records.incremental_fact_refresh(staged, m.staged_demographics, m.dimension, table, base)
 
 
 def peer_counties(spark, data_dir, k=5):
@@ -438,6 +501,12 @@ def peer_counties(spark, data_dir, k=5):
     return peers(_fact(spark, data_dir), k)
 
 
+def peer_counties_within_state(spark, data_dir, k=5):
+    from vitalgrid.plans.modeling import peer_counties as peers
+
+    return peers(_fact(spark, data_dir), k, within_state=True)
+
+
 def state_year_trend(spark, data_dir):
     """State means per measure and data year, for trend views."""
     return Q.state_year_trend(_models(spark, data_dir).raw_measures)

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalgrid.operators.materialize import DEFAULT_BROADCAST_ROWS, materialize
+from vitalgrid.operators.materialize import materialize
 from vitalgrid.functions.ratios import floor_div
 from vitalgrid.operators.sequence import ordered_positions
 
@@ -61,31 +61,27 @@ def _sq_dist(dims: Sequence[str], left: str, right: str) -> Column:
 
 def nearest_neighbours(
     points: DataFrame, key: str, dims: Sequence[str], k: int, band_size: int = 64, first_window: int = 1,
+    within: Column | None = None,
 ) -> DataFrame:
     """For every point, its ``k`` nearest other points by Euclidean distance
     over ``dims`` (ties by key): rows (key, peer_rank, peer_key, distance).
-    ``points`` holds one row per key and no NULL coordinates."""
+    ``points`` holds one row per key and no NULL coordinates. With ``within``, a
+    column that is never NULL, only points of equal value are compared."""
     dims = list(dims)
     axis = principal_axis(points, dims)
-    base = points.select(F.col(key).alias("_key"), *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(dims)])
+    group = F.lit("") if within is None else within
+    base = points.select(F.col(key).alias("_key"), group.alias("_group"), *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(dims)])
     base = base.withColumn("_p", sum((F.col(f"_x{i}") * F.lit(u) for i, u in enumerate(axis)), F.lit(0.0)))
-    placed = ordered_positions(base, [], [F.col("_p").asc(), F.col("_key").asc()], position="_pos")
+    placed = ordered_positions(base, ["_group"], [F.col("_p").asc(), F.col("_key").asc()], position="_pos", group_size="_size")
     band = floor_div(F.col("_pos") - 1, F.lit(band_size).cast("long"))
-    banded = materialize(placed.withColumn("_band", band).drop("_pos"))
-    bands = materialize(banded.groupBy("_band").agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi")))
-    last = bands.count() - 1
-    if last < 0:
-        return points.sparkSession.createDataFrame(
-            [], f"{key} string, peer_rank int, peer_{key} string, distance double")
-    def edge(table: DataFrame) -> DataFrame:
-        # the band table was counted above: broadcast it only within the bound
-        return F.broadcast(table) if last + 1 <= DEFAULT_BROADCAST_ROWS else table
-
-    first_lo = bands.select(F.col("_band").alias("_from"), F.col("_lo").alias("_from_lo"))
-    last_hi = bands.select(F.col("_band").alias("_to"), F.col("_hi").alias("_to_hi"))
+    last_band = floor_div(F.col("_size") - 1, F.lit(band_size).cast("long"))
+    banded = materialize(placed.withColumn("_band", band).withColumn("_last", last_band).drop("_pos", "_size"))
+    bands = materialize(banded.groupBy("_group", "_band").agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi")))
+    first_lo = bands.select("_group", F.col("_band").alias("_from"), F.col("_lo").alias("_from_lo"))
+    last_hi = bands.select("_group", F.col("_band").alias("_to"), F.col("_hi").alias("_to_hi"))
 
     candidates = banded.select(
-        F.col("_key").alias("_c_key"), F.col("_band").alias("_c_band"),
+        "_group", F.col("_key").alias("_c_key"), F.col("_band").alias("_c_band"),
         *[F.col(f"_x{i}").alias(f"_c{i}") for i in range(len(dims))],
     )
     pending = banded
@@ -93,12 +89,12 @@ def nearest_neighbours(
     window = max(1, first_window)
     while True:
         queries = pending.select(
-            "_key", "_p", *[F.col(f"_x{i}").alias(f"_q{i}") for i in range(len(dims))],
+            "_key", "_group", "_last", "_p", *[F.col(f"_x{i}").alias(f"_q{i}") for i in range(len(dims))],
             F.greatest(F.col("_band") - window, F.lit(0)).alias("_from"),
-            F.least(F.col("_band") + window, F.lit(last)).alias("_to"),
+            F.least(F.col("_band") + window, F.col("_last")).alias("_to"),
         )
         probe = queries.withColumn("_c_band", F.explode(F.sequence(F.col("_from"), F.col("_to"))))
-        pairs = probe.join(candidates, "_c_band").filter(F.col("_key") != F.col("_c_key"))
+        pairs = probe.join(candidates, ["_group", "_c_band"]).filter(F.col("_key") != F.col("_c_key"))
         # rank on the reported distance itself, so equal distances tie exactly
         pairs = pairs.withColumn("_dist", F.sqrt(_sq_dist(dims, "_q", "_c")))
         w = Window.partitionBy("_key").orderBy(F.col("_dist").asc(), F.col("_c_key").asc())
@@ -110,11 +106,11 @@ def nearest_neighbours(
         per = queries.join(
             top.groupBy("_key").agg(F.count(F.lit(1)).alias("_found"), F.max("_dist").alias("_dk")), "_key", "left"
         )
-        per = per.join(edge(first_lo), "_from", "left").join(edge(last_hi), "_to", "left")
+        per = per.join(first_lo, ["_group", "_from"], "left").join(last_hi, ["_group", "_to"], "left")
         gap_low = F.when(F.col("_from") > 0, F.col("_p") - F.col("_from_lo"))
-        gap_high = F.when(F.col("_to") < last, F.col("_to_hi") - F.col("_p"))
+        gap_high = F.when(F.col("_to") < F.col("_last"), F.col("_to_hi") - F.col("_p"))
         margin = F.least(F.coalesce(gap_low, F.lit(float("inf"))), F.coalesce(gap_high, F.lit(float("inf"))))
-        everything = (F.col("_from") == 0) & (F.col("_to") == last)
+        everything = (F.col("_from") == 0) & (F.col("_to") == F.col("_last"))
         close_enough = F.col("_dk") * (1 + _SAFETY) + _SAFETY < margin
         proven = everything | (F.coalesce(F.col("_found"), F.lit(0)) >= k) & close_enough
         status = materialize(per.select("_key", proven.alias("_proven")))

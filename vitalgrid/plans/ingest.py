@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from vitalgrid import domain
 from vitalgrid.functions import is_national_id, mask_sentinel, parse_double, share_pct, zero_fill
-from vitalgrid.sources import landed
-from vitalgrid.sources.schemas import MEASURE_NUMERIC_FIELDS
-
-HELPER_PREFIX = "computed_region_"
+from vitalgrid.sources import landed, schemas
+from vitalgrid.sources.schemas import HELPER_PREFIX, MEASURE_NUMERIC_FIELDS
 
 
 class NoRecordsError(RuntimeError):
@@ -128,6 +126,13 @@ def prepare_demographics(detail: DataFrame, profile: DataFrame, id_width: int =
     return merged.select(*front, *rest)
 
 
+def no_demographics(spark: SparkSession) -> DataFrame:
+    """The raw demographics table without a row."""
+    return prepare_demographics(
+        spark.createDataFrame([], schemas.ACS_DETAIL), spark.createDataFrame([], schemas.ACS_PROFILE)
+    )
+
+
 def detail_id_width(detail: DataFrame) -> int:
     """Id width implied by the census county codes (3 or 7 digits)."""
     codes = detail.select(F.trim(F.col("county")).alias("code")).filter(F.col("code").isNotNull())

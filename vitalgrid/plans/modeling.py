@@ -186,13 +186,19 @@ def _sq_distance_from_assigned(centres, dims):
     return expr
 
 
-def peer_counties(fact: DataFrame, k: int = 5, measures: Sequence[str] = tuple(domain.CORE_MEASURES)) -> DataFrame:
+def peer_counties(fact: DataFrame, k: int = 5, measures: Sequence[str] = tuple(domain.CORE_MEASURES),
+                  within_state: bool = False) -> DataFrame:
     """For every county having all ``measures``, its ``k`` most similar other
     counties by Euclidean distance over the measures (ties by key), found
-    with the exact banded search of ``operators.neighbors``."""
+    with the exact banded search of ``operators.neighbors``. The search runs on
+    whole hundredths, whose squares are exact, so equal distances tie. Peers come from all
+    states, or from the county's own (the first two digits of its key)."""
     from vitalgrid.operators.neighbors import nearest_neighbours
 
     dims = list(measures)
     profiles = county_measure_matrix(fact, dims).dropna(subset=dims)
-    out = nearest_neighbours(profiles, "county_fips", dims, k)
-    return out.select("county_fips", "peer_rank", F.col("peer_county_fips").alias("peer_fips"), "distance")
+    profiles = profiles.select("county_fips", *[F.round(F.col(d) * 100).alias(d) for d in dims])
+    out = nearest_neighbours(profiles, "county_fips", dims, k,
+                             within=F.substring("county_fips", 1, 2) if within_state else None)
+    return out.select("county_fips", "peer_rank", F.col("peer_county_fips").alias("peer_fips"),
+                      (F.col("distance") / 100).alias("distance"))

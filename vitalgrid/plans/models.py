@@ -50,6 +50,9 @@ class CountyHealthModels:
 
     @cached_property
     def raw_demographics(self) -> DataFrame:
+        """Raw demographics; no rows before any have landed."""
+        if not self.has_demographics:
+            return ingest.no_demographics(self.spark)
         detail = landed.read_demographic_detail(self.spark, self.data_dir)
         profile = landed.read_demographic_profile(self.spark, self.data_dir)
         return ingest.prepare_demographics(detail, profile, self.id_width)

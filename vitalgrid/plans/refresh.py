@@ -8,26 +8,51 @@ point leaves the same tables and files as one clean run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalgrid import domain
 from vitalgrid.operators.checks import enforce
-from vitalgrid.plans import marts, quality
+from vitalgrid.operators.materialize import materialize
+from vitalgrid.plans import ingest, marts, quality, staging
 from vitalgrid.plans.models import CountyHealthModels
 from vitalgrid.sources.tables import default_root, publish_table, publish_view, write_csv
 
+log = logging.getLogger(__name__)
+
 RAW_MEASURES_TABLE = "raw.measure_records"
+QUARANTINED_MEASURES_TABLE = "raw.measure_records_quarantined"
+UNREADABLE_PAGES_TABLE = "raw.measure_pages_unreadable"
+UNREADABLE_CENSUS_TABLE = "raw.census_responses_unreadable"
 RAW_DEMOGRAPHICS_TABLE = "raw.county_demographics"
 DIMENSION_TABLE = "marts.dim_county_demographics"
 FACT_TABLE = "marts.fct_county_health_metrics"
+TIMESERIES_TABLE = "marts.fct_county_health_metrics_timeseries"
 AGE_ADJUSTED_FACT_TABLE = "marts.fct_county_health_metrics_age_adjusted"
 
+
 def publish_fact(fact: DataFrame, name: str = FACT_TABLE, root: str | None = None) -> DataFrame:
     """Publish the fact partitioned by measure, so analyses of one measure
     read only its files; returns it with the fact's column order."""
     return publish_table(fact, name, root, partition_by=["measure_id"])
 
 
+def ingest_table(df: DataFrame, name: str, profile, root: str | None = None) -> DataFrame:
+    """Replace the raw table ``name`` and print the ``profile`` of what it holds."""
+    table = publish_table(df, name, root)
+    profile(table).show(truncate=False)
+    return table
+
+
+def report_checks(results: DataFrame) -> None:
+    """Print every result of the input checks, then fail if a hard one did not pass."""
+    results = materialize(results)
+    results.show(results.count(), truncate=False)
+    enforce(results, "validation")
+
+
 LOAD_SCHEMA = "table_name string, source_rows bigint, loaded_rows bigint, matched boolean"
 
 
@@ -63,6 +88,20 @@ def write_wide_extract(wide: DataFrame, out_dir: str) -> int:
     return write_csv(wide, f"{out_dir.rstrip('/')}/county_health_wide", ["county_fips"])
 
 
+def refresh_measures_only(measures: DataFrame, id_width: int = domain.DEFAULT_ID_WIDTH,
+                          root: str | None = None) -> DataFrame:
+    """Validate, load and build the fact from raw ``measures`` before any demographics
+    have landed: its demographic columns are NULL. Fails after the report of the checks
+    if a hard one did not pass. Every write replaces its table, so it can be rerun."""
+    spark = measures.sparkSession
+    report_checks(quality.validate_raw_inputs(spark, measures, None, id_width))
+    load_raw_tables(measures, None, root).show(truncate=False)
+    staged = staging.stage_measures(spark.table(RAW_MEASURES_TABLE))
+    demographics = staging.stage_demographics(ingest.no_demographics(spark))
+    enriched = marts.enrich_measures(staged, demographics)
+    return publish_fact(marts.build_health_fact(enriched, marts.build_county_dimension(demographics)), FACT_TABLE, root)
+
+
 STAGES = [
     "ingest_measure_records", "ingest_demographics", "validate_raw_inputs", "load_raw_tables", "stage_measures",
     "stage_demographics", "enrich_measures", "build_county_dimension", "build_health_fact", "run_model_tests",
@@ -72,22 +111,27 @@ STAGES = [
 
 def refresh_county_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the whole refresh; one status row per stage ('ok', 'failed' or
-    'skipped'). A hard validation failure or a failed model test stops it."""
+    'skipped'). A hard validation failure or a failed model test stops it; the
+    reason is logged. Demographics that have not landed are left out."""
     root = (root or default_root(spark)).rstrip("/")
     m = CountyHealthModels(spark, data_dir)
     state: dict = {}
 
     def ingest_measures():
-        quality.profile_measure_records(m.raw_measures).collect()
-        state["raw_measures"] = m.raw_measures
+        ingest.require_rows(m.landed_measures, "measure records")
+        state["raw_measures"] = ingest_table(m.raw_measures, RAW_MEASURES_TABLE, quality.profile_measure_records, root)
 
     def ingest_demo():
-        quality.profile_demographics(m.raw_demographics).collect()
-        state["raw_demographics"] = m.raw_demographics
+        state["raw_demographics"] = None
+        if m.has_demographics:
+            state["raw_demographics"] = ingest_table(
+                m.raw_demographics, RAW_DEMOGRAPHICS_TABLE, quality.profile_demographics, root
+            )
 
     def validate():
-        enforce(quality.validate_raw_inputs(spark, state["raw_measures"], state["raw_demographics"], m.id_width),
-                "validation")
+        report_checks(
+            quality.validate_raw_inputs(spark, state["raw_measures"], state["raw_demographics"], m.id_width)
+        )
 
     def load():
         load_raw_tables(state["raw_measures"], state["raw_demographics"], root).collect()
@@ -128,7 +172,8 @@ def refresh_county_health(spark: SparkSession, data_dir: str, root: str | None =
         try:
             step()
             statuses.append((pos, name, "ok"))
-        except Exception:
+        except Exception as error:
+            log.error("stage %s failed: %s", name, error)
             statuses.append((pos, name, "failed"))
             stopped = True
     return spark.createDataFrame(statuses, "position int, stage string, status string")

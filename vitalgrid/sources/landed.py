@@ -19,6 +19,9 @@ from vitalgrid.sources import schemas
 MEASURES_TABLE = "places_raw"
 DETAIL_TABLE = "acs_detail_raw"
 PROFILE_TABLE = "acs_profile_raw"
+RELEASES_TABLE = "places_releases_raw"
+MEASURE_PAGES_TABLE = "measure_pages_raw"
+CENSUS_RESPONSES_TABLE = "census_payloads_raw"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,6 +45,18 @@ def read_demographic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PROFILE_TABLE, schemas.ACS_PROFILE)
 
 
+def read_archived_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, RELEASES_TABLE, schemas.ARCHIVED_RECORDS)
+
+
+def read_measure_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, MEASURE_PAGES_TABLE, schemas.MEASURE_PAGES)
+
+
+def read_census_response_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CENSUS_RESPONSES_TABLE, schemas.CENSUS_RESPONSES)
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a landed table can be read (its files exist and have a schema)."""
     try:

@@ -14,6 +14,9 @@ from vitalgrid.domain import ACS_DETAIL_VARIABLES, ACS_PROFILE_VARIABLES
 
 S = StringType()
 
+# Names of the helper columns that the measures API adds start like this.
+HELPER_PREFIX = "computed_region_"
+
 GEOLOCATION = StructType([
     StructField("type", S),
     StructField("coordinates", ArrayType(DoubleType())),
@@ -60,6 +63,16 @@ ACS_PROFILE = StructType(
     + [StructField("state", S), StructField("county", S)]
 )
 
+# Measure records of earlier yearly releases, cut down to the fields that trends need.
+ARCHIVED_RECORDS = StructType([
+    StructField(name, S)
+    for name in ["release", "year", "stateabbr", "locationid", "measureid", "datavaluetypeid", "data_value"]
+])
+
+# API responses landed as they came, as JSON text.
+MEASURE_PAGES = StructType([StructField("page_id", S), StructField("body", S)])
+CENSUS_RESPONSES = StructType([StructField("payload_id", S), StructField("endpoint", S), StructField("body", S)])
+
 # Columns of the measure records parsed to numbers at ingest.
 MEASURE_NUMERIC_FIELDS = [
     "data_value", "low_confidence_limit", "high_confidence_limit", "totalpopulation", "totalpop18plus",
