@@ -25,5 +25,6 @@ SELECT county_fips, max(county_name) AS county_name, max(state_abbr) AS state_ab
        max(prevalence_pct) FILTER (WHERE measure_id = 'OBESITY') AS obesity_pct,
        max(prevalence_pct) FILTER (WHERE measure_id = 'BPHIGH') AS hypertension_pct
 FROM leading_counties JOIN fact_acs USING (county_fips)
+WHERE measure_id IN (SELECT measure_id FROM highest)
 GROUP BY county_fips, burden_index, national_burden_rank
 ORDER BY burden_index DESC, county_fips
