@@ -66,7 +66,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     of its group has an id. Hash and text are compared as in ``exact_duplicates``,
     but the rows travel with their group, so no join follows."""
     body = fold_ascii_case(F.col(text_col))
-    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(text_col))
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.unhex(F.md5(text_col)))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), order.alias("order"), body.alias("body"))
     kept = rows.groupBy(F.unhex(F.md5("body")).alias("hash"), "body").agg(F.min_by("row", "order").alias("row"))
     return kept.select("row.*")
