@@ -94,10 +94,20 @@ def composite_burden_ranking(fact: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
+def _with_county_count(stats: DataFrame, rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add the number of different counties in ``rows`` to the statistics of each group.
+
+    Counted apart, because a distinct count beside a percentile makes Spark shuffle
+    one percentile buffer for each county of a group."""
+    counts = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys], "county_fips").agg(F.count(F.lit(1)))
+    counts = counts.groupBy(*[f"_{k}" for k in keys]).agg(F.count("county_fips").alias(name))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return stats.join(counts, same).drop(*[f"_{k}" for k in keys])
+
+
 def _state_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
     v = F.col(VALUE)
-    return rows.groupBy(*keys).agg(
-        F.count_distinct("county_fips").alias("county_count"),
+    stats = rows.groupBy(*keys).agg(
         rounded_mean(VALUE).alias("avg_prevalence_pct"),
         rounded_stat(F.percentile(v, 0.5)).alias("median_prevalence_pct"),
         F.min(v).cast("double").alias("min_prevalence_pct"),
@@ -105,6 +115,7 @@ def _state_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
         (F.max(v) - F.min(v)).cast("double").alias("within_state_range"),
         exact_mean(VALUE).alias("_mean"),
     )
+    return _with_county_count(stats, rows, keys, "county_count")
 
 
 def state_ranking_all_measures(fact: DataFrame) -> DataFrame:
@@ -173,13 +184,13 @@ def measure_summary(fact: DataFrame) -> DataFrame:
     v = F.col(VALUE)
     rows = with_demographics(fact)
     pct = F.percentile(v, F.array(F.lit(0.5), F.lit(0.1), F.lit(0.9)))
-    stats = rows.groupBy("measure_id", "measure_short", "measure_category").agg(
-        F.count_distinct("county_fips").alias("counties_with_data"),
+    keys = ["measure_id", "measure_short", "measure_category"]
+    stats = rows.groupBy(*keys).agg(
         rounded_mean(VALUE).alias("national_avg_pct"),
         pct.alias("_p"),
         (F.max(v) - F.min(v)).cast("double").alias("national_range"),
     )
-    return stats.select(
+    return _with_county_count(stats, rows, keys, "counties_with_data").select(
         "measure_id", "measure_short", "measure_category", "counties_with_data", "national_avg_pct",
         rounded_stat(F.col("_p")[0]).alias("national_median_pct"),
         rounded_stat(F.col("_p")[1]).alias("p10_pct"),

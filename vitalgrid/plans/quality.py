@@ -203,31 +203,30 @@ def _measure_row_key():
 
 def invalid_value_report(measures: DataFrame, demographics: DataFrame,
                          id_width: int = domain.DEFAULT_ID_WIDTH) -> DataFrame:
-    """Every raw row breaking a value rule, once per broken rule."""
-    def rows(df, table, rule, column, cond, key, value):
-        return df.filter(cond).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
-            key.alias("row_key"), value.cast("string").alias("value"),
-        )
+    """Every raw row breaking a value rule, once per broken rule; one pass per table."""
+    def broken(df, table, key, rules):
+        found = F.array(*[
+            F.when(cond, F.struct(
+                F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")
+            ))
+            for rule, column, cond in rules
+        ])
+        rows = df.select(key.alias("row_key"), F.explode(F.filter(found, lambda rule: rule.isNotNull())).alias("_r"))
+        return rows.select(F.lit(table).alias("table_name"), "_r.rule", "_r.column_name", "row_key", "_r.value")
 
     digits = _digits(id_width)
-    loc, fips = F.col("locationid"), F.col("fips")
-    parts = [
-        rows(measures, "measures", "key_format", "locationid", loc.isNotNull() & ~loc.rlike(digits),
-             _measure_row_key(), loc),
-        rows(measures, "measures", "value_range", "data_value", ~F.col("data_value").between(0, 100),
-             _measure_row_key(), F.col("data_value")),
-        rows(demographics, "demographics", "key_format", "fips", fips.isNotNull() & ~fips.rlike(digits),
-             F.coalesce(fips, F.lit("")), fips),
-        rows(demographics, "demographics", "positive", "median_household_income",
-             F.col("median_household_income") <= 0, F.coalesce(fips, F.lit("")), F.col("median_household_income")),
+    measure_rules = [
+        ("key_format", "locationid", ~F.col("locationid").rlike(digits)),
+        ("value_range", "data_value", ~F.col("data_value").between(0, 100)),
     ]
-    parts += [
-        rows(demographics, "demographics", "pct_range", c, ~F.col(c).between(0, 100), F.coalesce(fips, F.lit("")),
-             F.col(c))
-        for c in DEMOGRAPHIC_PCT_COLUMNS
+    demographic_rules = [
+        ("key_format", "fips", ~F.col("fips").rlike(digits)),
+        ("positive", "median_household_income", F.col("median_household_income") <= 0),
+        *[("pct_range", c, ~F.col(c).between(0, 100)) for c in DEMOGRAPHIC_PCT_COLUMNS],
     ]
-    return union_all(parts)
+    return broken(measures, "measures", _measure_row_key(), measure_rules).unionByName(
+        broken(demographics, "demographics", F.coalesce("fips", F.lit("")), demographic_rules)
+    )
 
 
 def duplicate_record_report(measures: DataFrame) -> DataFrame:
