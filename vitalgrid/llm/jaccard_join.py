@@ -241,12 +241,14 @@ def links(rows: DataFrame, sets: DataFrame, shingle: int, threshold: int) -> Dat
     members = stored(
         members.join(sizes.where("members > 1"), "component").select("component", "doc_id", "size", "blocks", block.alias("block"))
     )
+    # Both searches below read the candidates' texts alone, so all texts are looked through once.
+    texts = stored(rows.join(members.select("doc_id"), "doc_id", "left_semi"))
     # The first document of a group goes to each of its blocks.
     everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     placed = members.where("doc_id <> component").select("component", "block", "doc_id").unionByName(
         members.where("doc_id = component").select("component", everywhere, "doc_id")
     )
-    found = stored(search(rows.join(placed, "doc_id"), ["component", "block"], shingle, threshold))
+    found = stored(search(texts.join(placed, "doc_id"), ["component", "block"], shingle, threshold))
 
     apart = members.where("blocks > 1 AND doc_id <> component").join(
         found.select(F.col("a").alias("doc_id"), "b"), "doc_id", "left"
@@ -260,7 +262,7 @@ def links(rows: DataFrame, sets: DataFrame, shingle: int, threshold: int) -> Dat
     against = members.join(parts, "component").select(
         "component", "doc_id", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     )
-    across = rows.join(queries.unionByName(against).distinct(), "doc_id")
+    across = texts.join(queries.unionByName(against).distinct(), "doc_id")
     return found.unionByName(search(across, ["component", "block", "part"], shingle, threshold))
 
 
