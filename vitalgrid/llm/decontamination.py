@@ -144,9 +144,11 @@ class Passages:
 
         def search() -> None:
             for item, start, end, edits in self.search(np.concatenate(parts)) if parts else ():
-                part = bisect_right(starts, start) - 1
+                # Where a copy lacks its first or last characters, it may reach into a gap, but its middle never does.
+                part = bisect_right(starts, (start + end) // 2) - 1
                 text, offset = sources[part]
-                found = (edits, offset + start - starts[part], offset + end - starts[part])
+                first, last = starts[part], starts[part + 1] - len(self.gap)
+                found = (edits, offset + max(start, first) - first, offset + min(end, last) - first)
                 best[text, item] = min(best.get((text, item), found), found)
 
         for i, text in enumerate(texts):
