@@ -19,9 +19,10 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
 ADDRESS = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])"
 PHONE = r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])"
-CARD = r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])"
+CARD = r"[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-ANY = "|".join((EMAIL, DATE, ADDRESS, PHONE, CARD, SOCIAL))
+#: What stands before and after a card number.
+APART = (r"(?<![0-9A-Za-z])", r"(?![0-9A-Za-z])")
 
 ROUNDS = 10
 FIRST_DAY = "1900-01-01"
@@ -93,6 +94,24 @@ def digits_of(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def valid_card(value: Column) -> Column:
+    """Whether the last digit of ``value`` is its check digit."""
+    digits = digits_of(value)
+    return check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.substring(digits, -1, 1).cast("int")
+
+
+def wanted(text: Column) -> Column:
+    """The pattern of what is looked for in ``text``, with the valid card numbers that it holds.
+
+    Every group of digits is tried as the start of a card number, so a number that
+    fails its validation hides none that begins within it."""
+    before, after = APART
+    cards = F.regexp_extract_all(text, F.lit(f"{before}(?=({CARD}{after}))"), F.lit(1))
+    cards = F.array_join(F.array_distinct(F.filter(cards, valid_card)), "|")
+    card = F.when(cards != "", F.concat(F.lit(f"{before}(?=[0-9])(?:"), cards, F.lit(f"){after}")))
+    return F.concat_ws("|", *map(F.lit, (EMAIL, DATE, ADDRESS, PHONE)), card, F.lit(SOCIAL))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; values that fail their validation stay as they are."""
     local = F.substring_index(value, "@", 1)
@@ -117,13 +136,11 @@ def pseudonym(value: Column, key: str) -> Column:
     number = F.substr(value, F.length(country) + 1)
     phone = F.concat(country, refilled(number, permuted_digits(digits_of(number), key)))
 
-    # A number's check digit stays as right or wrong as it was.
     digits = digits_of(value)
-    payload, last = F.substr(digits, F.lit(1), F.length(digits) - 1), F.substring(digits, -1, 1).cast("int")
-    card = F.transform(
-        F.array(permuted_digits(payload, key)),
-        lambda p: refilled(value, F.concat(p, (F.pmod(last - check_digit(payload) + check_digit(p), F.lit(10))).cast("string"))),
-    )[0]
+    card = F.when(valid_card(value), F.transform(
+        F.array(permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key)),
+        lambda p: refilled(value, F.concat(p, check_digit(p).cast("string"))),
+    )[0])
 
     social = F.when(~value.rlike("^(000|666|9)"), refilled(value, permuted_digits(digits, key)))
     made = (
@@ -146,11 +163,12 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     undo the permutations, so keep it apart from the texts."""
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
-    found = F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    rows = rows.withColumn("wanted", F.when(F.col("text").rlike("[0-9@]"), wanted(F.col("text"))))
+    found = F.regexp_extract_all("text", F.col("wanted"), F.lit(0))
     rows = rows.withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
     rebuilt = F.array_join(
         F.zip_with(
-            F.split("text", ANY, -1),
+            F.split("text", F.col("wanted"), -1),
             F.transform("found", lambda value: pseudonym(value, key)),
             lambda between, value: F.concat(between, F.coalesce(value, F.lit(""))),
         ),
