@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalgrid.llm import decontamination, exact_dedup, jaccard_join, language, packing
 from vitalgrid.llm.storage import read_table, stored
 
-#: Cosine below which a text is like no language; chance alone gives about 0.03.
+#: Cosine below which a text with enough letters is like no language; chance alone gives about 0.03.
 MIN_SCORE = 0.1
 
 

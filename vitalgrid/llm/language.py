@@ -9,6 +9,7 @@ texts, and a text gets the language whose vector lies closest by cosine.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from vitalgrid.llm.toxicity import held_out
 DIMENSIONS = 1024
 #: Labelled documents of each language that a profile is made of, about.
 TRAINING_DOCUMENTS = 2_000
+#: Different runs of three letters from which on a text's cosine tells whether it is like a language.
+ENOUGH_RUNS = 40
 #: What a text without a letter gets.
 UNDETERMINED = "und"
 #: Characters and texts handled at once.
@@ -175,18 +178,38 @@ def identify(
     return rows.mapInArrow(label, f"doc_id {kind}, lang_pred string, score double")
 
 
+def has_enough_runs(text: str) -> bool:
+    """Whether a text has ``ENOUGH_RUNS`` different runs of three letters, counted by their middle letter."""
+    runs, before, middle = set(), " ", " "
+    for character in chain(text.lower(), " "):
+        after = character if character.isalpha() else " "
+        if middle != " ":
+            runs.add((before, middle, after))
+            if len(runs) >= ENOUGH_RUNS:
+                return True
+        before, middle = middle, after
+    return False
+
+
 def keep_identified(
     docs: DataFrame, profiles: dict[str, np.ndarray], min_score: float, text_col: str = "text"
 ) -> DataFrame:
     """The rows of ``docs`` whose text has a language with a cosine of ``min_score``
-    or more, with all their columns; texts without a letter go."""
+    or more, with all their columns; texts without a letter go.
+
+    Few letters have a low cosine in their own language too, and so has a text that
+    repeats a few words. So texts without enough different runs of letters stay."""
     nearest, at = search(profiles), docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors_of = Profiles()
         for rows in batches:
-            langs, scores = nearest(vectors_of, rows.column(at).to_pylist())
-            yield rows.filter(pa.array((np.array(langs) != UNDETERMINED) & (scores >= min_score)))
+            texts = rows.column(at).to_pylist()
+            langs, scores = nearest(vectors_of, texts)
+            kept = np.array(langs) != UNDETERMINED
+            for i in np.flatnonzero(kept & (scores < min_score)):
+                kept[i] = not has_enough_runs(texts[i])
+            yield rows.filter(pa.array(kept))
 
     return docs.mapInArrow(keep, docs.schema)
 
