@@ -128,7 +128,8 @@ def candidate_links(rows: DataFrame, shingle: int, threshold: int) -> DataFrame:
 
     A document stays if enough of its signatures occur elsewhere, and is linked with
     the smallest document that has each. Documents that a task sees together are
-    linked in the task, and only the smallest of them meets the rest of the corpus."""
+    linked in the task, and only the smallest of them meets the rest of the corpus.
+    So its links to other tasks stay too if a document that stays depends on them."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,12 +176,22 @@ def candidate_links(rows: DataFrame, shingle: int, threshold: int) -> DataFrame:
         found.withColumn("smallest", F.min("a").over(alike))
         .withColumn("elsewhere", F.count(F.lit(1)).over(alike) > 1)
         .where("times > 0 OR elsewhere")
-        .select("a", F.coalesce("b", "smallest").alias("b"), F.greatest("times", F.lit(1)).alias("times"), "class", "least")
-        .groupBy("a", "b", "class", "least")
+        .select(
+            "a",
+            F.coalesce("b", "smallest").alias("b"),
+            F.greatest("times", F.lit(1)).alias("times"),
+            "class",
+            "least",
+            F.col("b").isNotNull().alias("settled"),
+        )
+        .groupBy("a", "b", "class", "least", "settled")
         .agg(F.sum("times").alias("times"))
     )
     enough = shared.groupBy("a", "class").agg((F.sum("times") >= F.max("least")).alias("enough")).where("enough")
-    return shared.join(enough.select("a").distinct(), "a").select("a", "b").where("a <> b").distinct()
+    kept = shared.join(enough.select("a").distinct(), "a").where("a <> b").select("a", "b", "settled")
+    leaders = kept.where("settled").select(F.col("b").alias("a")).distinct()
+    onward = shared.where("NOT settled AND a <> b").join(leaders, "a")
+    return kept.select("a", "b").unionByName(onward.select("a", "b")).distinct()
 
 
 def joined(hashes: np.ndarray, bounds: np.ndarray, threshold: int) -> np.ndarray:
