@@ -12,10 +12,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +30,8 @@ from vitalgrid.llm.words import chunks
 
 #: Pairs of ids whose counts travel to every task at once; about 70 MB.
 PAIRS_AT_ONCE = 4_000_000
+#: Documents whose ids are handled at once.
+BLOCK = 200
 #: Ends that gallop from the same place.
 STRIDE = 32
 
@@ -37,6 +41,8 @@ _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _LONG_SPACE = re.compile(r"\s{100000}")
 _SPACE = "▁"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def common_ends(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where two rising lists hold the same value, as positions in either.
@@ -77,8 +83,7 @@ class Tokenizers:
             raise ValueError("the byte-level vocabulary must number its merges in their order, from 256 on")
         ranks = {token: i for token, i in ranks.items() if i < 256 + len(merges)}
         self.first = tiktoken.Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.patient = Tokenizer.from_str(byte_level_json)
-        self.patient.encode_special_tokens = True
+        self.byte_level_json = byte_level_json
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.second_tokens = [
             bytes([int(piece[3:-1], 16)]) if self.second.is_byte(i) else piece.replace(_SPACE, " ").encode()
@@ -90,138 +95,148 @@ class Tokenizers:
         """Ids of a text with a space before it; none where the tokens stand for other bytes."""
         spaced = " " + text
         if len(text) >= 100_000 and _LONG_SPACE.search(text):
-            first = self.patient.encode(spaced, add_special_tokens=False).ids
+            patient = Tokenizer.from_str(self.byte_level_json)
+            patient.encode_special_tokens = True
+            first = patient.encode(spaced, add_special_tokens=False).ids
         else:
             first = self.first.encode_ordinary(spaced)
         second, blob = self.second.encode(text), spaced.encode()
         # Byte-level tokens always stand for the text's own bytes.
         return (first, second) if b"".join(map(self.second_tokens.__getitem__, second)) == blob else ([], [])
 
-    def align(self, texts: list[str | None]) -> list[pa.Array]:
-        """Ids of both tokenizers for each text, and how many of each make up each group.
+    def align(self, texts: list[str | None]) -> tuple[pa.Array, pa.Array]:
+        """Marked ids of each text under either tokenizer: twice the id, and one more where
+        the token closes a group.
 
         All texts are one long list of ends to the search, since each of them closes
         with a common end."""
         encoded = [self.encode(text) if text else ([], []) for text in texts]
-        ids = [np.array([i for pair in encoded for i in pair[side]], np.int32) for side in (0, 1)]
-        bounds = [np.cumsum([0, *(len(pair[side]) for pair in encoded)]) for side in (0, 1)]
-        met = common_ends(*(np.cumsum(size[own]) for size, own in zip(self.sizes, ids)))
-        groups = np.searchsorted(met[0], bounds[0])
-        sizes = [np.diff(at, prepend=-1).astype(np.int32) for at in met]
-        return [lists(*column) for column in ((bounds[0], ids[0]), (bounds[1], ids[1]), (groups, sizes[0]), (groups, sizes[1]))]
+        ids = [np.array([i for pair in encoded for i in pair[side]], "<i4") for side in (0, 1)]
+        out = []
+        for side, met in enumerate(common_ends(*(np.cumsum(size[own]) for size, own in zip(self.sizes, ids)))):
+            bounds = np.cumsum([0, *(len(pair[side]) for pair in encoded)])
+            marked = ids[side] * 2
+            marked[met] += 1
+            out.append(pa.array([marked[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()))
+        return out[0], out[1]
 
 
-def lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
+def blocks(batches: Batches) -> Batches:
+    """The same rows, a few at a time."""
+    for rows in batches:
+        for at in range(0, rows.num_rows, BLOCK):
+            yield rows.slice(at, BLOCK)
 
 
 def flat(column: pa.Array) -> np.ndarray:
-    """All values of an array of lists in a row."""
-    return column.flatten().to_numpy(zero_copy_only=False)
+    """The marked ids of all texts in a row."""
+    return np.frombuffer(b"".join(column.to_pylist()), "<i4")
+
+
+def bounds(column: pa.Array) -> np.ndarray:
+    """Where each text's ids start in that row, and the end."""
+    return np.concatenate([[0], np.cumsum(pc.binary_length(column).to_numpy())]) // 4
+
 
+def pairs(first: pa.Array, second: pa.Array) -> np.ndarray:
+    """The two ids that end each group, of all texts in a row, as one number."""
+    last, partner = (ids[ids % 2 == 1] // 2 for ids in map(flat, (first, second)))
+    return last.astype(np.int64) << 32 | partner
 
-def pairs(rows: pa.RecordBatch) -> np.ndarray:
-    """The two ids that end each group, of all documents in a row, as one number."""
-    first, second, first_sizes, second_sizes = map(flat, rows.columns[1:5])
-    ends = first[np.cumsum(first_sizes) - 1].astype(np.int64), second[np.cumsum(second_sizes) - 1]
-    return ends[0] << 32 | ends[1]
+
+def closed_groups(column: pa.Array) -> np.ndarray:
+    """Groups of each text."""
+    return np.diff(np.concatenate([[0], np.cumsum(flat(column) % 2)])[bounds(column)])
 
 
 _workers: dict[int, Tokenizers] = {}
 
 
 def aligned_tokens(docs: DataFrame, byte_level_json: str, piece_model: bytes, id_col: str, text_col: str) -> DataFrame:
-    """Ids of both tokenizers for every document, and how many of each make up each group."""
-    names = ["doc_id", "first", "second", "first_sizes", "second_sizes"]
+    """Marked ids of every document under either tokenizer, as 32-bit integers.
+
+    Each task adds a row that holds no document but the ``pairs`` of ids that end its
+    groups, and how many each of them ends in ``links``."""
     key = hash((byte_level_json, piece_model))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    names = ["doc_id", "first", "second", "pairs", "links"]
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align(batches: Batches) -> Batches:
         if key not in _workers:
             _workers[key] = Tokenizers(byte_level_json, piece_model)
+        known, times, kind = np.zeros(0, np.int64), np.zeros(0, np.int64), pa.null()
         for rows in batches:
+            kind = rows.schema.field(0).type
             for start, end in chunks(rows.column(1)):
                 found = _workers[key].align(rows.column(1)[start:end].to_pylist())
-                yield pa.RecordBatch.from_arrays([rows.column(0)[start:end], *found], names)
+                new, more = np.unique(pairs(*found), return_counts=True)
+                known, place = np.unique(np.concatenate([known, new]), return_inverse=True)
+                times = np.bincount(place, np.concatenate([times, more]), len(known)).astype(np.int64)
+                none = pa.nulls(end - start, pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([rows.column(0)[start:end], *found, none, none], names)
+        if len(known):
+            none = [pa.nulls(1, kind), *[pa.nulls(1, pa.binary())] * 2]
+            yield pa.RecordBatch.from_arrays([*none, pa.array([known]), pa.array([times])], names)
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(align, f"doc_id {kind}, " + ", ".join(f"{name} array<int>" for name in names[1:]))
+    return rows.mapInArrow(align, f"doc_id {kind}, first binary, second binary, pairs array<long>, links array<long>")
 
 
 def pair_counts(tokens: DataFrame) -> DataFrame:
     """How many groups of the corpus each pair of ids ends, and whether no other
     id of the first tokenizer ends more groups together with that of the second."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for rows in batches:
-            found, new = np.unique(pairs(rows), return_counts=True)
-            known, place = np.unique(np.concatenate([known, found]), return_inverse=True)
-            times = np.bincount(place, np.concatenate([times, new]), len(known)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(times)], ["pair", "links"])
-
-    counted = tokens.mapInArrow(count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
+    found = tokens.where("pairs IS NOT NULL").select(F.explode(F.arrays_zip("pairs", "links")).alias("found"))
+    counted = found.groupBy(F.col("found.pairs").alias("pair")).agg(F.sum("found.links").alias("links"))
     # An id has at most as many partners as the other vocabulary has entries.
     partners = Window.partitionBy(F.col("pair").bitwiseAND(0xFFFFFFFF))
     return counted.withColumn("best", F.col("links") == F.max("links").over(partners))
 
 
-def with_counts(tokens: DataFrame, counts: pa.Table) -> DataFrame:
-    """Add the ``counts`` of each document's pairs to its ``n_best`` and ``count_sum``."""
+def adding_counts(spark: SparkSession, counts: pa.Table) -> Callable[[Batches], Batches]:
+    """Adds the ``counts`` of each document's pairs to its ``n_best`` and ``count_sum``."""
     order = np.argsort(counts["pair"].to_numpy())
     table = tuple(counts[name].to_numpy()[order] for name in ("pair", "links", "best"))
-    shared = tokens.sparkSession.sparkContext.broadcast(table)  # at most about PAIRS_AT_ONCE rows
+    shared = spark.sparkContext.broadcast(table)  # at most about PAIRS_AT_ONCE rows
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Batches) -> Batches:
         known, links, best = shared.value
-        for rows in batches:
-            wanted = pairs(rows)
+        for rows in blocks(batches):
+            wanted = pairs(*rows.columns[1:3])
             place = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
             held = known[place] == wanted if len(known) else np.zeros(len(wanted), bool)
-            groups = np.diff(rows.column(3).offsets.to_numpy())
-            owner = np.repeat(np.arange(len(groups)), groups)[held]
-            sums = np.zeros((2, len(groups)), np.int64)
+            owner = np.repeat(np.arange(rows.num_rows), closed_groups(rows.column(1)))[held]
+            sums = [column.to_numpy().copy() for column in rows.columns[3:5]]
             np.add.at(sums[0], owner, best[place[held]])
             np.add.at(sums[1], owner, links[place[held]])
-            old = [rows.column(i).to_numpy() for i in (5, 6)]
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns[:5], pa.array(old[0] + sums[0]), pa.array(old[1] + sums[1])], rows.schema.names
-            )
+            yield pa.RecordBatch.from_arrays([*rows.columns[:3], *map(pa.array, sums)], rows.schema.names)
 
-    return tokens.mapInArrow(add, tokens.schema)
+    return add
 
 
-def written_groups(tokens: DataFrame) -> DataFrame:
-    """Each document's groups as text: ids joined by commas, a bar between the
-    tokenizers and a semicolon between groups."""
+def written(ids: np.ndarray, closing: str) -> np.ndarray:
+    """Marked ids as text, each with a comma or, at the end of a group, the ``closing`` sign."""
+    different, which = np.unique(ids, return_inverse=True)
+    return np.array([f"{i // 2}{closing if i % 2 else ','}" for i in different.tolist()], object)[which]
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            ids, sizes = [flat(c) for c in rows.columns[1:3]], [flat(c) for c in rows.columns[3:5]]
-            start = np.cumsum(sizes[0] + sizes[1]) - sizes[0] - sizes[1]
-            words = np.empty(len(ids[0]) + len(ids[1]), object)
-            for own, size, before, closing in zip(ids, sizes, (0, sizes[0]), "|;"):
-                first = np.cumsum(size) - size
-                place = np.repeat(start + before - first, size) + np.arange(len(own))
-                different, which = np.unique(own, return_inverse=True)
-                inner, last = (np.array([f"{i}{sign}" for i in different], object) for sign in f",{closing}")
-                words[place] = inner[which]
-                at = first + size - 1
-                words[place[at]] = last[which[at]]
-            bounds = rows.column(1).offsets.to_numpy() + rows.column(2).offsets.to_numpy()
-            bounds -= bounds[0]
-            texts = ["".join(words[a:b].tolist())[:-1] for a, b in zip(bounds, bounds[1:])]
-            counts = [np.diff(rows.column(i).offsets.to_numpy()).astype(np.int64) for i in (1, 2, 3)]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), *map(pa.array, counts), rows.column(5), rows.column(6), pa.array(texts, pa.string())],
-                ["doc_id", "n_first", "n_second", "n_groups", "n_best", "count_sum", "groups"],
-            )
 
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(
-        write,
-        f"doc_id {kind}, n_first long, n_second long, n_groups long, n_best long, count_sum long, groups string",
-    )
+def write_groups(batches: Batches) -> Batches:
+    """Each document's groups as text: ids joined by commas, a bar between the
+    tokenizers and a semicolon between groups."""
+    for rows in batches:
+        first, second = map(flat, rows.columns[1:3])
+        ends = [np.flatnonzero(ids % 2) + 1 for ids in (first, second)]
+        # Each token stands behind its own earlier ones and the other side's of the groups before.
+        groups = [np.cumsum(ids % 2) - ids % 2 for ids in (first, second)]
+        words = np.empty(len(first) + len(second), object)
+        words[np.arange(len(first)) + np.append(0, ends[1])[groups[0]]] = written(first, "|")
+        words[np.arange(len(second)) + ends[0][groups[1]]] = written(second, ";")
+        starts = [bounds(column) for column in rows.columns[1:3]]
+        texts = ["".join(words[a:b].tolist())[:-1] for a, b in pairwise((starts[0] + starts[1]).tolist())]
+        counts = [*map(np.diff, starts), closed_groups(rows.column(1))]
+        yield pa.RecordBatch.from_arrays(
+            [rows.column(0), *(pa.array(c, pa.int64()) for c in counts), *rows.columns[3:5], pa.array(texts, pa.string())],
+            ["doc_id", "n_first", "n_second", "n_groups", "n_best", "count_sum", "groups"],
+        )
 
 
 def align(
@@ -247,16 +262,23 @@ def align(
         byte_level_json = file.read()
     with open(piece_path or os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         piece_model = file.read()
-    tokens = stored(aligned_tokens(docs, byte_level_json, piece_model, id_col, text_col))
-    counts = stored(pair_counts(tokens))
-    tokens = tokens.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
+    found = stored(aligned_tokens(docs, byte_level_json, piece_model, id_col, text_col))
+    counts = stored(pair_counts(found))
+    nothing = F.lit(0).cast("long")
+    tokens = found.where("pairs IS NULL").select(
+        "doc_id", "first", "second", nothing.alias("n_best"), nothing.alias("count_sum")
+    )
     # More pairs than one broadcast may hold take one pass over the stored ids each.
     parts = -(-max(counts.count(), 1) // PAIRS_AT_ONCE)
     for part in range(parts):
-        if part:
-            tokens = stored(tokens)
-        tokens = with_counts(tokens, counts.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == part).toArrow())
-    return written_groups(tokens)
+        add = adding_counts(docs.sparkSession, counts.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == part).toArrow())
+        if part < parts - 1:
+            tokens = stored(tokens.mapInArrow(add, tokens.schema))
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    return tokens.mapInArrow(
+        lambda batches: write_groups(add(batches)),
+        f"doc_id {kind}, n_first long, n_second long, n_groups long, n_best long, count_sum long, groups string",
+    )
 
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
