@@ -8,7 +8,8 @@ where the earliest occurrence of each passage is kept and later ones go.
 
 Occurrences that a task sees more than once are settled in the task. Only one of
 them is compared with the rest of the corpus, so a passage that a third of all
-documents hold costs one row for each task.
+documents hold costs one row for each megabyte of text; the others travel as one
+list for each document.
 """
 
 from __future__ import annotations
@@ -73,6 +74,39 @@ def signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+#: Columns of found windows beside their hashes: one place, or all places of a document that are settled.
+FOUND = "doc_id long, at int, repeated boolean, settled boolean, places array<int>"
+
+
+def found_batch(hashes: list[np.ndarray], *columns: pa.Array) -> pa.RecordBatch:
+    names = ["high", "low"][: len(hashes)] + ["doc_id", "at", "repeated", "settled", "places"]
+    return pa.RecordBatch.from_arrays([*map(signed, hashes), *columns], names)
+
+
+def candidates(hashes: list[np.ndarray], ids: np.ndarray, at: np.ndarray, repeated: np.ndarray) -> pa.RecordBatch:
+    """A row for each window that is compared with those of other tasks."""
+    none = pa.nulls(len(at), pa.list_(pa.int32()))
+    return found_batch(
+        hashes, pa.array(ids), pa.array(at.astype(np.int32)), pa.array(repeated), pa.array(np.zeros(len(at), bool)), none
+    )
+
+
+def settled(owner: np.ndarray, ids: np.ndarray, at: np.ndarray, hashes: int) -> pa.RecordBatch:
+    """A row for each document with all its places; ``owner`` rises and points into ``ids``.
+
+    The id takes the place of the hashes, so these rows spread over all tasks."""
+    different, starts = np.unique(owner, return_index=True)
+    places = pa.ListArray.from_arrays(pa.array(np.append(starts, len(at)).astype(np.int32)), pa.array(at.astype(np.int32)))
+    doc_ids, true = ids[different].astype(np.int64), pa.array(np.ones(len(different), bool))
+    return found_batch([doc_ids] * hashes, pa.array(doc_ids), pa.nulls(len(different), pa.int32()), true, true, places)
+
+
+def gathered(found: DataFrame) -> DataFrame:
+    """All places of each document in one list."""
+    lists = F.concat(F.collect_list("at"), F.flatten(F.collect_list("places")))
+    return found.groupBy("doc_id").agg(lists.alias("places"))
+
+
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
 ) -> DataFrame:
@@ -96,33 +130,21 @@ def remove_repeats(
                 hashes, at, _ = anchors(words, bounds, window)
                 text = np.searchsorted(bounds, at, "right") - 1
                 first, shared = first_of_each(hashes)
-                # The others are known to repeat. They get a place of their own in place of
-                # the hash, and so meet no rows of other tasks.
-                hashes[~first] = 0
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        signed(hashes),
-                        pa.array(np.where(first, -1, at)),
-                        pa.array(ids[start:end][text]),
-                        pa.array((at - bounds[text]).astype(np.int32)),
-                        pa.array(shared),
-                    ],
-                    ["hash", "own", "doc_id", "at", "repeated"],
-                )
+                places = at - bounds[text]
+                yield candidates([hashes[first]], ids[start:end][text[first]], places[first], shared[first])
+                # The others are known to repeat and need no comparison with other tasks.
+                yield settled(text[~first], ids[start:end], places[~first], 1)
 
     known = rows.where("doc_id IS NOT NULL")
-    found = known.mapInArrow(first_level, "hash long, own long, doc_id long, at int, repeated boolean")
-    alike = Window.partitionBy("hash", "own")
-    repeated = (
-        found.withColumn("times", F.count(F.lit(1)).over(alike))
-        .where("repeated OR times > 1")
-        .groupBy("doc_id")
-        .agg(F.collect_list("at").alias("places"))
+    found = known.mapInArrow(first_level, f"high long, {FOUND}")
+    alike = Window.partitionBy("high", "settled")
+    repeated = gathered(
+        found.withColumn("times", F.count(F.lit(1)).over(alike)).where("repeated OR times > 1")
     )
 
     def second_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids = batch.column(0).fill_null(0).to_numpy()  # a row without an id has no places to look at
             for start, end in chunks(batch.column(1)):
                 words, bounds = hashed_words(batch.column(1)[start:end])
                 _, _, of_passage = anchors(words, bounds, window)
@@ -137,29 +159,14 @@ def remove_repeats(
                 order = np.lexsort((place, doc))
                 high, low, doc, place = high[order], low[order], doc[order], place[order]
                 first, _ = first_of_each(high, low)
-                high[~first] = low[~first] = 0
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        signed(high),
-                        signed(low),
-                        pa.array(np.where(first, -1, np.arange(len(first)))),
-                        pa.array(doc),
-                        pa.array(place.astype(np.int32)),
-                    ],
-                    ["high", "low", "own", "doc_id", "at"],
-                )
+                yield candidates([high[first], low[first]], doc[first], place[first], first[first])
+                different, owner = np.unique(doc[~first], return_inverse=True)
+                yield settled(owner, different, place[~first], 2)
 
     # Both joins keep all rows, so Spark shuffles the texts once and reads them twice.
-    passages = rows.join(repeated, "doc_id", "left").mapInArrow(
-        second_level, "high long, low long, own long, doc_id long, at int"
-    )
-    earliest = Window.partitionBy("high", "low", "own").orderBy("doc_id", "at")
-    later = (
-        passages.withColumn("place", F.row_number().over(earliest))
-        .where("own >= 0 OR place > 1")
-        .groupBy("doc_id")
-        .agg(F.collect_list("at").alias("places"))
-    )
+    passages = rows.join(repeated, "doc_id", "left").mapInArrow(second_level, f"high long, low long, {FOUND}")
+    earliest = Window.partitionBy("high", "low", "settled").orderBy("doc_id", "at")
+    later = gathered(passages.withColumn("place", F.row_number().over(earliest)).where("settled OR place > 1"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
