@@ -31,4 +31,4 @@ def rounded_ratio(num: Column, den: Column, decimals: int) -> Column:
     unit = 10**decimals
     doubled = F.abs(num).cast(DecimalType(34, 0)) * F.lit(2 * unit) + den
     size = floor_div(doubled.cast(DecimalType(38, 0)), (den * 2).cast(DecimalType(38, 0))).cast("double") / F.lit(float(unit))
-    return F.when(den != 0, F.when(num < 0, -size).otherwise(size))
+    return F.when(den != 0, F.when((num < 0) & (size > 0), -size).otherwise(size))

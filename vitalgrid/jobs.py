@@ -19,7 +19,7 @@ from vitalgrid import domain
 from vitalgrid.plans import analyses as A
 from vitalgrid.plans import insights as I
 from vitalgrid.plans import quality as Q
-from vitalgrid.plans import geography, ingest, releases, repair
+from vitalgrid.plans import geography, ingest, releases, repair, summary
 from vitalgrid.plans import refresh as R
 from vitalgrid.plans.models import CountyHealthModels
 from vitalgrid.sources import landed, payloads, schemas
@@ -77,8 +77,8 @@ def ingest_measure_pages(spark: SparkSession, data_dir: str, root: str | None =
     """JSON pages of the measures API -> the raw measures table. Unreadable pages go to
     a table of their own; fails, and writes no measures, if no page holds a record."""
     records, unreadable = payloads.read_measure_pages(landed.read_measure_page_texts(spark, data_dir))
-    publish_table(unreadable, R.UNREADABLE_PAGES_TABLE, root)
     ingest.require_rows(records, "measure records")
+    publish_table(unreadable, R.UNREADABLE_PAGES_TABLE, root)
     raw = ingest.prepare_measure_records(records, ingest.infer_id_width(records))
     return R.ingest_table(raw, R.RAW_MEASURES_TABLE, Q.profile_measure_records, root)
 
@@ -182,6 +182,23 @@ def export_long_extracts(spark: SparkSession, data_dir: str, out_dir: str | None
     return R.export_long_extracts(m.fact, m.dimension, _out_dir(spark, out_dir, "extracts"))
 
 
+def export_single_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The fact, the dimension and the wide extract as one CSV file each."""
+    m = _models(spark, data_dir)
+    return R.export_single_files(m.fact, m.dimension, m.wide, _out_dir(spark, out_dir, "files"))
+
+
+def build_summary_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Summary of every measure at every level of the dashboards, written as its own mart."""
+    return publish_table(summary.build_summary_cube(_fact(spark, data_dir)), R.SUMMARY_TABLE, root)
+
+
+def release_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measure's county values beside those of its previous release."""
+    m = _models(spark, data_dir)
+    return releases.release_drift_report(m.landed_measures, landed.read_archived_releases(spark, data_dir), m.id_width)
+
+
 def refresh_county_health(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole refresh, one status row per stage."""
     return R.refresh_county_health(spark, data_dir, root or _out_dir(spark, None, "refresh"))

@@ -9,7 +9,9 @@ the bound.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are broadcast; larger ones are shuffled.
@@ -31,6 +33,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_observed(df: DataFrame, columns: list[str], metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """Store ``columns`` of ``df`` in the shared folder and collect aggregate ``metrics``
+    over its rows in the same pass.
+
+    ``df`` should end in a scan or a projection: its tasks then write the rows, and a
+    task that is run again after a lost executor counts once."""
+    spark, seen = df.sparkSession, Observation()
+    path = f"{shared_folder(spark)}/observed-{uuid.uuid4().hex}"
+    stored = df.observe(seen, *[metric.alias(name) for name, metric in metrics.items()]).select(*columns)
+    stored.write.parquet(path)
+    return spark.read.schema(stored.schema).parquet(path), seen.get
+
+
 def join_lookup(
     big: DataFrame,
     lookup: DataFrame,

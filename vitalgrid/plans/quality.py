@@ -14,15 +14,15 @@ from vitalgrid import domain
 from vitalgrid.functions import is_national_id, rounded_mean
 from vitalgrid.operators.checks import (
     HARD,
+    RESULT_SCHEMA,
     WARN,
-    CountCheck,
-    count_checks,
     count_result,
     extra_rows,
     literal_result,
     union_all,
 )
 from vitalgrid.operators.dedup import latest_per_key
+from vitalgrid.operators.materialize import write_observed
 
 MEASURE_REQUIRED = ["year", "stateabbr", "locationid", "measureid", "data_value", "datavaluetypeid", "category"]
 DEMOGRAPHIC_REQUIRED = [
@@ -36,7 +36,7 @@ DUPLICATE_KEY = ["locationid", "measureid", "year"]
 
 
 def _digits(width: int) -> str:
-    return f"^[0-9]{{{width}}}$"
+    return rf"^[0-9]{{{width}}}\z"  # $ would also match before a closing line break
 
 
 def validate_raw_inputs(
@@ -48,7 +48,10 @@ def validate_raw_inputs(
     min_coverage_pct: float = 98.0,
 ) -> DataFrame:
     """The raw-input suite over the raw measures (required) and demographics
-    (optional; its checks are skipped when absent)."""
+    (optional; its checks are skipped when absent).
+
+    Row-level checks are counted while the keys of either table are stored, so each
+    table is read once; duplicates and coverage read the stored keys."""
     results = [literal_result(spark, "exists", "P", HARD, "0" if measures is not None else "1", measures is not None)]
     if measures is None:
         return union_all(results)
@@ -64,54 +67,48 @@ def validate_raw_inputs(
             results.append(literal_result(spark, "has_column", c, HARD, "0" if present else "1", present))
 
     loc = F.col("locationid")
-    p_checks = [
-        CountCheck("key_length", "locationid", HARD, loc.isNotNull() & (F.length(loc) != id_width)),
-        CountCheck("key_digits", "locationid", HARD, loc.isNotNull() & ~loc.rlike(_digits(id_width))),
-        CountCheck("in_range", "data_value", HARD, ~F.col("data_value").between(0, 100)),
-    ]
-    results.append(count_checks(measures, p_checks))
-    results.append(count_result(extra_rows(measures, DUPLICATE_KEY), "no_duplicates", ",".join(DUPLICATE_KEY), HARD))
-
     prefix = F.substring(loc, 1, 2)
-    state = F.when(prefix.rlike("^[0-9]{2}$"), prefix.cast("int"))
+    state = F.when(prefix.rlike(r"^[0-9]{2}\z"), prefix.cast("int"))
     is_state = F.coalesce(state.between(1, domain.LAST_STATE) & ~state.isin(domain.UNASSIGNED_STATES), F.lit(False))
-    bad = measures.agg(
-        F.array_join(
-            F.sort_array(F.collect_set(F.when(loc.isNotNull() & ~is_state, prefix))),
-            ",",
-        ).alias("observed")
-    )
-    results.append(bad.select(
-        F.lit("state_prefix").alias("check"), F.lit("locationid").alias("column"), F.lit(WARN).alias("severity"),
-        "observed", (F.col("observed") == "").alias("passed"),
-    ))
-    nulls = measures.agg(
-        F.count_if(F.col("data_value").isNull()).alias("offending"), F.count(F.lit(1)).alias("_n")
-    )
-    results.append(nulls.select(
-        F.lit("null_rate").alias("check"), F.lit("data_value").alias("column"), F.lit(WARN).alias("severity"),
-        F.col("offending").cast("string").alias("observed"),
-        F.coalesce(F.col("offending") * 100 < F.col("_n") * F.lit(max_null_pct), F.lit(True)).alias("passed"),
-    ))
+    keys, seen = write_observed(measures, DUPLICATE_KEY, {
+        "rows": F.count(F.lit(1)),
+        "key_length": F.count_if(F.length(loc) != id_width),
+        "key_digits": F.count_if(~loc.rlike(_digits(id_width))),
+        "in_range": F.count_if(~F.col("data_value").between(0, 100)),
+        "nulls": F.count_if(F.col("data_value").isNull()),
+        "prefixes": F.collect_set(F.when(loc.isNotNull() & ~is_state, prefix)),
+    })
+    prefixes = ",".join(sorted(seen["prefixes"]))
+    rows = [
+        *[(check, column, HARD, str(seen[check]), seen[check] == 0)
+          for check, column in [("key_length", "locationid"), ("key_digits", "locationid"), ("in_range", "data_value")]],
+        ("state_prefix", "locationid", WARN, prefixes, not prefixes),
+        ("null_rate", "data_value", WARN, str(seen["nulls"]),
+         not seen["rows"] or seen["nulls"] * 100 < seen["rows"] * max_null_pct),
+    ]
+    results.append(count_result(extra_rows(keys, DUPLICATE_KEY), "no_duplicates", ",".join(DUPLICATE_KEY), HARD))
 
     if demographics is not None:
         fips = F.col("fips")
-        a_checks = [
-            CountCheck("key_length", "fips", HARD, fips.isNotNull() & (F.length(fips) != id_width)),
-            CountCheck("key_digits", "fips", HARD, fips.isNotNull() & ~fips.rlike(_digits(id_width))),
-            CountCheck("positive", "median_household_income", HARD, F.col("median_household_income") <= 0),
-        ] + [CountCheck("in_range", c, WARN, ~F.col(c).between(0, 100)) for c in DEMOGRAPHIC_PCT_COLUMNS]
-        results.append(count_checks(demographics, a_checks))
-        keys = measures.select(loc.alias("k")).filter(F.col("k").isNotNull()).distinct()
-        afips = demographics.select(fips.alias("k")).filter(F.col("k").isNotNull()).distinct()
-        matched = keys.join(afips.withColumn("_hit", F.lit(1)), "k", "left")
+        demographic_keys, found = write_observed(demographics, ["fips"], {
+            "key_length": F.count_if(F.length(fips) != id_width),
+            "key_digits": F.count_if(~fips.rlike(_digits(id_width))),
+            "positive": F.count_if(F.col("median_household_income") <= 0),
+            **{c: F.count_if(~F.col(c).between(0, 100)) for c in DEMOGRAPHIC_PCT_COLUMNS},
+        })
+        rows += [(check, column, HARD, str(found[check]), found[check] == 0) for check, column in
+                 [("key_length", "fips"), ("key_digits", "fips"), ("positive", "median_household_income")]]
+        rows += [("in_range", c, WARN, str(found[c]), found[c] == 0) for c in DEMOGRAPHIC_PCT_COLUMNS]
+        wanted = keys.select(loc.alias("k")).filter(F.col("k").isNotNull()).distinct()
+        held = demographic_keys.select(fips.alias("k")).filter(F.col("k").isNotNull()).distinct()
+        matched = wanted.join(held.withColumn("_hit", F.lit(1)), "k", "left")
         cov = matched.agg(F.count(F.lit(1)).alias("_n"), F.count("_hit").alias("_m"))
         results.append(cov.select(
             F.lit("coverage").alias("check"), F.lit("locationid").alias("column"), F.lit(WARN).alias("severity"),
             (F.col("_n") - F.col("_m")).cast("string").alias("observed"),
             F.coalesce(F.col("_m") * 100 >= F.col("_n") * F.lit(min_coverage_pct), F.lit(False)).alias("passed"),
         ))
-    return union_all(results)
+    return union_all([*results, spark.createDataFrame(rows, RESULT_SCHEMA)])
 
 
 def run_model_tests(staged_measures: DataFrame, staged_demographics: DataFrame, dimension: DataFrame,

@@ -18,7 +18,7 @@ from vitalgrid.operators.checks import enforce
 from vitalgrid.operators.materialize import materialize
 from vitalgrid.plans import ingest, marts, quality, staging
 from vitalgrid.plans.models import CountyHealthModels
-from vitalgrid.sources.tables import default_root, publish_table, publish_view, write_csv
+from vitalgrid.sources.tables import default_root, publish_table, publish_view, write_csv, write_single_csv
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +30,7 @@ RAW_DEMOGRAPHICS_TABLE = "raw.county_demographics"
 DIMENSION_TABLE = "marts.dim_county_demographics"
 FACT_TABLE = "marts.fct_county_health_metrics"
 TIMESERIES_TABLE = "marts.fct_county_health_metrics_timeseries"
+SUMMARY_TABLE = "marts.summary_cube"
 AGE_ADJUSTED_FACT_TABLE = "marts.fct_county_health_metrics_age_adjusted"
 
 
@@ -88,6 +89,18 @@ def write_wide_extract(wide: DataFrame, out_dir: str) -> int:
     return write_csv(wide, f"{out_dir.rstrip('/')}/county_health_wide", ["county_fips"])
 
 
+def export_single_files(fact: DataFrame, dimension: DataFrame, wide: DataFrame, out_dir: str) -> DataFrame:
+    """The three dashboard extracts as one plain CSV file each, as desktop tools import
+    them; returns the records and columns of each file."""
+    files = [
+        ("fct_county_health_metrics.csv", fact, ["county_fips", "measure_id"]),
+        ("dim_county_demographics.csv", dimension, ["county_fips"]),
+        ("county_health_wide.csv", wide, ["county_fips"]),
+    ]
+    rows = [(name, write_single_csv(df, f"{out_dir.rstrip('/')}/{name}", order), len(df.columns)) for name, df, order in files]
+    return fact.sparkSession.createDataFrame(rows, "file_name string, rows_written bigint, columns_written int")
+
+
 def refresh_measures_only(measures: DataFrame, id_width: int = domain.DEFAULT_ID_WIDTH,
                           root: str | None = None) -> DataFrame:
     """Validate, load and build the fact from raw ``measures`` before any demographics

@@ -29,10 +29,12 @@ stg_crude AS (
         SELECT *, row_number() OVER (
             PARTITION BY locationid, measureid
             ORDER BY year DESC NULLS LAST, updated_at DESC NULLS LAST, data_value DESC NULLS LAST,
-                totalpopulation DESC NULLS LAST, totalpop18plus DESC NULLS LAST,
+                locationname DESC NULLS LAST, stateabbr DESC NULLS LAST, statedesc DESC NULLS LAST,
+                category DESC NULLS LAST, categoryid DESC NULLS LAST, measure DESC NULLS LAST,
+                short_question_text DESC NULLS LAST, datasource DESC NULLS LAST,
                 low_confidence_limit DESC NULLS LAST, high_confidence_limit DESC NULLS LAST,
-                locationname, stateabbr, statedesc, measure, short_question_text, category, categoryid,
-                datasource, data_value_unit
+                data_value_unit DESC NULLS LAST, datavaluetypeid DESC NULLS LAST,
+                totalpopulation DESC NULLS LAST, totalpop18plus DESC NULLS LAST
         ) AS rn
         FROM raw_crude
         WHERE locationid IS NOT NULL AND NOT regexp_matches(locationid, '^0*59$')
@@ -70,10 +72,12 @@ stg_adjusted AS (
         SELECT *, row_number() OVER (
             PARTITION BY locationid, measureid
             ORDER BY year DESC NULLS LAST, updated_at DESC NULLS LAST, data_value DESC NULLS LAST,
-                totalpopulation DESC NULLS LAST, totalpop18plus DESC NULLS LAST,
+                locationname DESC NULLS LAST, stateabbr DESC NULLS LAST, statedesc DESC NULLS LAST,
+                category DESC NULLS LAST, categoryid DESC NULLS LAST, measure DESC NULLS LAST,
+                short_question_text DESC NULLS LAST, datasource DESC NULLS LAST,
                 low_confidence_limit DESC NULLS LAST, high_confidence_limit DESC NULLS LAST,
-                locationname, stateabbr, statedesc, measure, short_question_text, category, categoryid,
-                datasource, data_value_unit
+                data_value_unit DESC NULLS LAST, datavaluetypeid DESC NULLS LAST,
+                totalpopulation DESC NULLS LAST, totalpop18plus DESC NULLS LAST
         ) AS rn
         FROM raw_adjusted
         WHERE locationid IS NOT NULL AND NOT regexp_matches(locationid, '^0*59$')

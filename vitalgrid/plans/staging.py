@@ -21,30 +21,24 @@ def drop_national_and_missing(raw: DataFrame, id_col: str = "locationid") -> Dat
     return raw.filter(F.col(id_col).isNotNull() & ~is_national_id(F.col(id_col)))
 
 
-# Fields ordering otherwise tied records of one key.
-TIE_BREAK_DESC = ["totalpopulation", "totalpop18plus", "low_confidence_limit", "high_confidence_limit"]
-TIE_BREAK_ASC = ["locationname", "stateabbr", "statedesc", "measure", "short_question_text", "category",
-                 "categoryid", "datasource", "data_value_unit"]
-
-# Newest data year first, then the latest publication, then the greatest
-# value with NULL values last. Copies that still differ (a field dropped in
-# one delivery) are ordered by their remaining fields, filled ones first, so
-# the choice is deterministic. (column, descending) pairs, NULL always last.
-NEWEST_RECORD_ORDER = (
-    [("year", True), ("updated_at", True), ("data_value", True)]
-    + [(c, True) for c in TIE_BREAK_DESC]
-    + [(c, False) for c in TIE_BREAK_ASC]
-)
+# Newest data year first, then the latest publication, then the greatest value.
+# Copies that still differ (a field dropped in one delivery) are ordered by their
+# other fields in the order of the staged columns. The greatest comes first and NULL last.
+NEWEST_RECORD_ORDER = [
+    "year", "updated_at", "data_value", "locationname", "stateabbr", "statedesc", "category", "categoryid", "measure",
+    "short_question_text", "datasource", "low_confidence_limit", "high_confidence_limit", "data_value_unit",
+    "datavaluetypeid", "totalpopulation", "totalpop18plus",
+]
 
 
 def newest_record_order():
     """``NEWEST_RECORD_ORDER`` as sort columns."""
-    return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in NEWEST_RECORD_ORDER]
+    return [F.col(c).desc_nulls_last() for c in NEWEST_RECORD_ORDER]
 
 
 def newest_record_order_sql() -> str:
     """``NEWEST_RECORD_ORDER`` as a SQL ORDER BY list."""
-    return ", ".join(f"`{c}` {'DESC' if desc else 'ASC'} NULLS LAST" for c, desc in NEWEST_RECORD_ORDER)
+    return ", ".join(f"`{c}` DESC NULLS LAST" for c in NEWEST_RECORD_ORDER)
 
 
 def type_measure_rows(rows: DataFrame) -> DataFrame:

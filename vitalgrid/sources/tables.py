@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,6 +66,31 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> in
     return spark.read.options(**CSV_OPTIONS).csv(path).agg(F.count(F.lit(1))).first()[0]
 
 
+def write_single_csv(df: DataFrame, path: str, order_by: list[str]) -> int:
+    """Write ``df`` in order as one plain CSV file at ``path`` and return its records.
+
+    Sorting is spread over the cluster; one task then reads the sorted partitions in
+    a row and streams them into a file in a folder of its own. The finished file is
+    renamed over an older one in one step, so readers never see half of it."""
+    spark = df.sparkSession
+    staging = f"{path}.staging-{uuid.uuid4().hex}"
+    written = Observation()
+    ordered = df.orderBy(*order_by).coalesce(1).observe(written, F.count(F.lit(1)).alias("rows"))
+    ordered.write.options(**CSV_OPTIONS).csv(staging)
+
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder, configuration = hadoop.Path(staging), spark.sparkContext._jsc.hadoopConfiguration()
+    files = folder.getFileSystem(configuration)
+    (part,) = [entry.getPath() for entry in files.globStatus(hadoop.Path(folder, "part-*"))]
+    # A local file system keeps checksums in hidden files, which would move along.
+    files.delete(hadoop.Path(folder, f".{part.getName()}.crc"), False)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(folder.toUri(), configuration).rename(part, hadoop.Path(path), overwrite)
+    files.delete(folder, True)
+    return written.get["rows"]
+
+
 # CSV dialect of the extracts: header line, '"' quoting, UTF-8, and text kept
 # exactly (Spark trims leading and trailing spaces of written values unless told not to).
 CSV_OPTIONS = {
