@@ -2,7 +2,8 @@
 
 A text's features are the different runs of 2 to 5 characters in it, hashed into
 a fixed number of slots. Each slot is scaled by how much more often toxic texts
-hold it than clean ones, and a logistic model is fitted on the scaled slots.
+hold it than clean ones, or to nothing where that may be chance, and a logistic
+model is fitted on the scaled slots.
 Scoring a text is then one table lookup per slot, whatever the corpus size.
 """
 
@@ -24,6 +25,8 @@ SLOTS = 1 << 18
 LENGTHS = range(2, 6)
 #: Labelled documents of each class that the model is fitted on, about.
 TRAINING_DOCUMENTS = 1_500
+#: Standard errors that a log-count ratio must exceed to count.
+EVIDENCE = 3.0
 #: Characters handled at once; longer texts are read in overlapping segments.
 SEGMENT = 1 << 18
 
@@ -64,7 +67,7 @@ class Model:
 
 
 def fit(slots: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, toxic_share: float,
-        penalty: float = 1.0, steps: int = 40) -> Model:
+        penalty: float = 1.0, steps: int = 100) -> Model:
     """Fit on documents given as slots in a row, ``sizes`` of them for each document.
 
     ``toxic_share`` is the share of toxic documents outside the sample; it sets
@@ -78,6 +81,10 @@ def fit(slots: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, toxic_share: fl
     with_toxic = np.bincount(slots[held], minlength=SLOTS) + 1.0
     with_clean = np.bincount(slots[~held], minlength=SLOTS) + 1.0
     ratio = np.log(with_toxic / (toxic.sum() + 2) / (with_clean / ((~toxic).sum() + 2)))
+    # Few slots tell the classes apart. The others would drown them in noise.
+    ratio[np.abs(ratio) <= EVIDENCE * np.sqrt(1 / with_toxic + 1 / with_clean)] = 0
+    telling = ratio[slots] != 0
+    slots, owner = slots[telling], owner[telling]
     rows = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
 
     scaled = ratio[slots].astype(np.float32)
