@@ -67,7 +67,7 @@ class Model:
 
 
 def fit(slots: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, toxic_share: float,
-        penalty: float = 1.0, steps: int = 100) -> Model:
+        penalty: float = 4.0, steps: int = 100) -> Model:
     """Fit on documents given as slots in a row, ``sizes`` of them for each document.
 
     ``toxic_share`` is the share of toxic documents outside the sample; it sets
