@@ -46,10 +46,14 @@ def candidates(text: str | None) -> list[tuple[int, int, int, str]]:
     found += [(m.start(), 1, m.end(), m[0]) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text)]
     strict = sorted((start, end) for start, _, end, _ in found)
+    at = reach = 0  # strict spans that begin before the end of this match, and how far they reach
     for m in _OPAQUE.finditer(text):
         value = m[0]
+        while at < len(strict) and strict[at][0] < m.end():
+            reach = max(reach, strict[at][1])
+            at += 1
         mixed = any(c.isdigit() for c in value) and not value.isupper() and not value.islower()
-        if mixed and not any(start < m.end() and m.start() < end for start, end in strict):
+        if mixed and reach <= m.start():
             found.append((m.start(), 3, m.end(), value))
     return sorted(found)
 
