@@ -9,6 +9,7 @@ above them are brought up to date.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,15 +24,18 @@ TREE = "struct<characters:array<int>,tokens:array<int>>"
 _SUMS = pa.struct([("characters", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
 
 
+_BREAK = re.compile("[ \n]")
+
+
 def leaves(text: str) -> list[str]:
     """Cut a text before white space, every ``LEAF`` characters or at the next chance."""
     cuts = [0]
     while len(text) - cuts[-1] > LEAF:
         at = cuts[-1] + LEAF
-        ends = [end for end in (text.find(" ", at), text.find("\n", at)) if end >= 0]
-        if not ends:
+        end = _BREAK.search(text, at)
+        if end is None:
             break
-        cuts.append(min(ends))
+        cuts.append(end.start())
     return [text[start:end] for start, end in zip(cuts, [*cuts[1:], len(text)], strict=True)]
 
 
