@@ -29,6 +29,8 @@ ENOUGH_RUNS = 40
 UNDETERMINED = "und"
 #: Characters and texts handled at once.
 BLOCK_CHARACTERS, BLOCK_TEXTS = 1 << 19, 256
+#: Different three-letter runs bound at once.
+RUNS_AT_ONCE = 1 << 14
 
 
 class Profiles:
@@ -43,12 +45,14 @@ class Profiles:
         """Row of each code point's vector; a letter's vector depends on its code point alone."""
         found = self.row[codes]
         if (found < 0).any():
+            added = [self.letters]
             for code in np.unique(codes[found < 0]):
                 self.row[code] = 0
                 if chr(code).isalpha():
                     signs = np.random.default_rng(int(code)).integers(0, 2, (1, self.dimensions), np.int8) * 2 - 1
-                    self.row[code] = len(self.letters)
-                    self.letters = np.concatenate([self.letters, signs.astype(np.int8)])
+                    self.row[code] = len(self.letters) + len(added) - 1
+                    added.append(signs.astype(np.int8))
+            self.letters = np.concatenate(added)
             found = self.row[codes]
         return found
 
@@ -63,14 +67,20 @@ class Profiles:
         base = len(self.letters)
         runs = (rows[middle - 1] * base + rows[middle]) * base + rows[middle + 1]
         distinct, place = np.unique(runs, return_inverse=True)
-        bound = (
-            np.roll(self.letters, 2, axis=1)[distinct // base // base]
-            * np.roll(self.letters, 1, axis=1)[distinct // base % base]
-            * self.letters[distinct % base]
-        ).astype(np.float32)
         owner = np.repeat(np.arange(len(texts)), sizes)[middle]
-        counts = np.bincount(owner * len(distinct) + place, minlength=len(texts) * len(distinct))
-        return counts.reshape(len(texts), len(distinct)).astype(np.float32) @ bound
+        order = np.argsort(place, kind="stable")
+        owner, place = owner[order], place[order]
+        once, twice = np.roll(self.letters, 1, axis=1), np.roll(self.letters, 2, axis=1)
+        made = np.zeros((len(texts), self.dimensions), np.float32)
+        # Scripts with many letters have many different runs, so those are bound some at a time.
+        for first in range(0, len(distinct), RUNS_AT_ONCE):
+            some = distinct[first : first + RUNS_AT_ONCE]
+            bound = (twice[some // base // base] * once[some // base % base] * self.letters[some % base]).astype(np.float32)
+            start, end = np.searchsorted(place, [first, first + len(some)])
+            cells = owner[start:end] * len(some) + place[start:end] - first
+            counts = np.bincount(cells, minlength=len(texts) * len(some)).reshape(len(texts), len(some))
+            made += counts.astype(np.float32) @ bound
+        return made
 
     def of(self, texts: list[str | None]) -> np.ndarray:
         """Vectors of whole texts; long ones are read in segments whose vectors add up."""
