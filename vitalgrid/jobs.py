@@ -19,10 +19,10 @@ from vitalgrid import domain
 from vitalgrid.plans import analyses as A
 from vitalgrid.plans import insights as I
 from vitalgrid.plans import quality as Q
-from vitalgrid.plans import geography, ingest, releases, repair, summary
+from vitalgrid.plans import deliveries, geography, history, ingest, intervals, releases, repair, scatter, staging, summary
 from vitalgrid.plans import refresh as R
 from vitalgrid.plans.models import CountyHealthModels
-from vitalgrid.sources import landed, payloads, schemas
+from vitalgrid.sources import landed, payloads
 from vitalgrid.sources.tables import default_root, publish_table, publish_view
 
 
@@ -76,26 +76,20 @@ def ingest_demographics(spark: SparkSession, data_dir: str, root: str | None = N
 def ingest_measure_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """JSON pages of the measures API -> the raw measures table. Unreadable pages go to
     a table of their own; fails, and writes no measures, if no page holds a record."""
-    records, unreadable = payloads.read_measure_pages(landed.read_measure_page_texts(spark, data_dir))
-    ingest.require_rows(records, "measure records")
-    publish_table(unreadable, R.UNREADABLE_PAGES_TABLE, root)
-    raw = ingest.prepare_measure_records(records, ingest.infer_id_width(records))
-    return R.ingest_table(raw, R.RAW_MEASURES_TABLE, Q.profile_measure_records, root)
+    return deliveries.load_measure_pages(landed.read_measure_page_texts(spark, data_dir), root)
 
 
 def ingest_census_payloads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """JSON responses of both census endpoints -> the raw demographics table. Unreadable
     responses go to a table of their own."""
-    responses = landed.read_census_response_texts(spark, data_dir)
+    return deliveries.load_census_responses(landed.read_census_response_texts(spark, data_dir), root)
 
-    def endpoint(name, schema):
-        return payloads.read_census_responses(responses.filter(F.col("endpoint") == name), schema.names)
 
-    detail, bad_detail = endpoint("detail", schemas.ACS_DETAIL)
-    profile, bad_profile = endpoint("profile", schemas.ACS_PROFILE)
-    publish_table(bad_detail.unionByName(bad_profile), R.UNREADABLE_CENSUS_TABLE, root)
-    raw = ingest.prepare_demographics(detail, profile, ingest.detail_id_width(detail))
-    return R.ingest_table(raw, R.RAW_DEMOGRAPHICS_TABLE, Q.profile_demographics, root)
+def ingest_landed_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Both raw tables from the response files in the folders ``measures``, ``detail`` and
+    ``profile`` of ``data_dir``, with an account of every file."""
+    folders = [f"{data_dir.rstrip('/')}/{source}" for source in ("measures", "detail", "profile")]
+    return deliveries.load_response_files(spark, *folders, root)
 
 
 def repair_measure_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -107,6 +101,45 @@ def repair_measure_records(spark: SparkSession, data_dir: str, root: str | None
     return publish_table(kept, R.RAW_MEASURES_TABLE, root)
 
 
+def repair_demographics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Raw demographics with one valid row for each county, written as their raw table;
+    the removed rows go to a table of their own with the reason."""
+    m = _models(spark, data_dir)
+    kept, removed = repair.repair_demographics(m.raw_demographics, m.id_width)
+    publish_table(removed, R.QUARANTINED_DEMOGRAPHICS_TABLE, root)
+    return publish_table(kept, R.RAW_DEMOGRAPHICS_TABLE, root)
+
+
+def build_demographics_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each county's demographics in the landed survey and the one after it, with the years
+    that each version held. Starts the history table afresh, then adds the later survey."""
+    m = _models(spark, data_dir)
+    responses = landed.read_census_response_texts(spark, data_dir)
+    later, _ = deliveries.demographics_from_responses(responses, m.id_width)
+
+    def survey(raw):
+        return staging.stage_demographics(repair.repair_demographics(raw, m.id_width)[0])
+
+    started = history.first_survey(survey(m.raw_demographics), domain.ACS_YEAR)
+    stored = publish_table(started, R.DEMOGRAPHICS_HISTORY_TABLE, root)
+    both = history.add_survey(stored, survey(later), domain.ACS_YEAR + 1)
+    return publish_table(both, R.DEMOGRAPHICS_HISTORY_TABLE, root).select(*history.HISTORY_COLUMNS)
+
+
+def refresh_with_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The whole refresh when a delivery arrives: its pages update the landed measures, its
+    census responses replace the demographics. Returns the fact."""
+    m = _models(spark, data_dir)
+    root = root or _out_dir(spark, None, "refresh")
+    records, bad_pages = payloads.read_measure_pages(landed.read_measure_page_texts(spark, data_dir))
+    responses = landed.read_census_response_texts(spark, data_dir)
+    demographics, bad_responses = deliveries.demographics_from_responses(responses, m.id_width)
+    publish_table(bad_pages, R.UNREADABLE_PAGES_TABLE, root)
+    publish_table(bad_responses, R.UNREADABLE_CENSUS_TABLE, root)
+    measures = m.raw_measures.unionByName(ingest.prepare_measure_records(records, m.id_width))
+    return R.refresh_with_updates(measures, demographics, m.id_width, root)
+
+
 def refresh_measures_only(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The fact from repaired measures alone, before any demographics have landed."""
     repaired = repair_measure_records(spark, data_dir, root)
@@ -343,6 +376,10 @@ def uninsured_scatter(spark, data_dir, measure="DIABETES"):
     return A.uninsured_scatter(_fact(spark, data_dir), measure)
 
 
+def scatter_density_cells(spark, data_dir):
+    return scatter.scatter_density_cells(_fact(spark, data_dir))
+
+
 def income_quartile_breakdown(spark, data_dir):
     return A.income_quartile_breakdown(_fact(spark, data_dir))
 
@@ -434,6 +471,10 @@ def quartile_gap(spark, data_dir, segment="income_quartile"):
     return I.quartile_gap(_fact(spark, data_dir), segment)
 
 
+def quartile_gap_intervals(spark, data_dir):
+    return intervals.quartile_gap_intervals(_fact(spark, data_dir))
+
+
 def county_vs_benchmarks(spark, data_dir, county_fips=None):
     return I.county_vs_benchmarks(_fact(spark, data_dir), county_fips)
 

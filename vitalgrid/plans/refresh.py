@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitalgrid import domain
 from vitalgrid.operators.checks import enforce
 from vitalgrid.operators.materialize import materialize
-from vitalgrid.plans import ingest, marts, quality, staging
+from vitalgrid.plans import ingest, marts, quality, repair, staging
 from vitalgrid.plans.models import CountyHealthModels
 from vitalgrid.sources.tables import default_root, publish_table, publish_view, write_csv, write_single_csv
 
@@ -27,9 +27,11 @@ QUARANTINED_MEASURES_TABLE = "raw.measure_records_quarantined"
 UNREADABLE_PAGES_TABLE = "raw.measure_pages_unreadable"
 UNREADABLE_CENSUS_TABLE = "raw.census_responses_unreadable"
 RAW_DEMOGRAPHICS_TABLE = "raw.county_demographics"
+QUARANTINED_DEMOGRAPHICS_TABLE = "raw.county_demographics_quarantined"
 DIMENSION_TABLE = "marts.dim_county_demographics"
 FACT_TABLE = "marts.fct_county_health_metrics"
 TIMESERIES_TABLE = "marts.fct_county_health_metrics_timeseries"
+DEMOGRAPHICS_HISTORY_TABLE = "marts.dim_county_demographics_history"
 SUMMARY_TABLE = "marts.summary_cube"
 AGE_ADJUSTED_FACT_TABLE = "marts.fct_county_health_metrics_age_adjusted"
 
@@ -115,6 +117,33 @@ def refresh_measures_only(measures: DataFrame, id_width: int = domain.DEFAULT_ID
     return publish_fact(marts.build_health_fact(enriched, marts.build_county_dimension(demographics)), FACT_TABLE, root)
 
 
+def refresh_with_updates(measures: DataFrame, demographics: DataFrame, id_width: int = domain.DEFAULT_ID_WIDTH,
+                         root: str | None = None) -> DataFrame:
+    """Repair both raw inputs, validate and load them, and rebuild the marts and their
+    CSV extracts under ``root``; returns the fact.
+
+    ``measures`` holds all records, updates included, of which the latest stands. What the
+    repair removes is kept with its reason. Fails after the report of the checks, and
+    before any table that readers use is replaced, if a hard one did not pass. Nothing read
+    here is written here, so a rerun after a stop gives the same tables."""
+    root = (root or default_root(measures.sparkSession)).rstrip("/")
+    measures, removed = repair.repair_measure_records(measures, id_width)
+    publish_table(removed, QUARANTINED_MEASURES_TABLE, root)
+    demographics, removed = repair.repair_demographics(demographics, id_width)
+    publish_table(removed, QUARANTINED_DEMOGRAPHICS_TABLE, root)
+    spark = measures.sparkSession
+    report_checks(quality.validate_raw_inputs(spark, measures, demographics, id_width))
+    load_raw_tables(measures, demographics, root).show(truncate=False)
+
+    staged = staging.stage_demographics(spark.table(RAW_DEMOGRAPHICS_TABLE))
+    enriched = marts.enrich_measures(staging.stage_measures(spark.table(RAW_MEASURES_TABLE)), staged)
+    dimension = publish_table(marts.build_county_dimension(staged), DIMENSION_TABLE, root)
+    fact = publish_fact(marts.build_health_fact(enriched, dimension), FACT_TABLE, root)
+    export_long_extracts(fact, dimension, f"{root}/extracts").show(truncate=False)
+    write_wide_extract(marts.build_wide_extract(fact), f"{root}/extracts")
+    return fact
+
+
 STAGES = [
     "ingest_measure_records", "ingest_demographics", "validate_raw_inputs", "load_raw_tables", "stage_measures",
     "stage_demographics", "enrich_measures", "build_county_dimension", "build_health_fact", "run_model_tests",

@@ -74,6 +74,19 @@ def read_record_pages(spark: SparkSession, path: str, schema: StructType = schem
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file at or below ``path`` as one row: its address (``file``) and its whole
+    text (``body``). Small files share tasks.
+
+    Spark's readers skip files without a byte, so these come from the listing that the
+    reader has made."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = reader.select(F.input_file_name().alias("file"), F.col("content").cast("string").alias("body"))
+    listed = spark.createDataFrame([(name,) for name in reader.inputFiles()], "file string")
+    without_text = listed.join(files.select("file"), "file", "left_anti").withColumn("body", F.lit(""))
+    return files.unionByName(without_text)
+
+
 def read_header_arrays(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read census-style payloads: a JSON array of arrays whose first row is
     the header. Values are matched to ``columns`` by header name, so column
