@@ -68,16 +68,14 @@ class Profiles:
         runs = (rows[middle - 1] * base + rows[middle]) * base + rows[middle + 1]
         distinct, place = np.unique(runs, return_inverse=True)
         owner = np.repeat(np.arange(len(texts)), sizes)[middle]
-        order = np.argsort(place, kind="stable")
-        owner, place = owner[order], place[order]
         once, twice = np.roll(self.letters, 1, axis=1), np.roll(self.letters, 2, axis=1)
         made = np.zeros((len(texts), self.dimensions), np.float32)
         # Scripts with many letters have many different runs, so those are bound some at a time.
         for first in range(0, len(distinct), RUNS_AT_ONCE):
             some = distinct[first : first + RUNS_AT_ONCE]
             bound = (twice[some // base // base] * once[some // base % base] * self.letters[some % base]).astype(np.float32)
-            start, end = np.searchsorted(place, [first, first + len(some)])
-            cells = owner[start:end] * len(some) + place[start:end] - first
+            here = slice(None) if len(some) == len(distinct) else (place >= first) & (place < first + len(some))
+            cells = owner[here] * len(some) + place[here] - first
             counts = np.bincount(cells, minlength=len(texts) * len(some)).reshape(len(texts), len(some))
             made += counts.astype(np.float32) @ bound
         return made
