@@ -8,6 +8,7 @@ import pytest
 
 from vitalgrid.plans import analyses as A
 from vitalgrid.plans import insights as I
+from vitalgrid.plans import marts
 from vitalgrid.plans.models import CountyHealthModels
 
 
@@ -26,7 +27,7 @@ def models(spark, sf0001):
 CASES = {
     "staged measures": lambda m: m.staged_measures,
     "dimension": lambda m: m.dimension,
-    "fact": lambda m: m.fact,
+    "fact": lambda m: marts.build_health_fact(m.enriched, m.dimension),
     "wide extract": lambda m: m.wide,
     "rank curves of all states": lambda m: A.state_rank_curves_all_states(m.fact),
     "coverage of all measures": lambda m: A.cumulative_coverage_all_measures(m.fact),
@@ -52,3 +53,12 @@ def test_single_measure_reads_prune_partitions_and_columns(spark, sf0001, tmp_pa
     assert "PartitionFilters: [isnotnull(measure_id" in plan and "DIABETES" in plan
     assert "PushedFilters: [IsNotNull(has_acs_data), EqualTo(has_acs_data,true)]" in plan
     assert "measure_name" not in plan.split("ReadSchema:")[1].splitlines()[0]
+
+
+def test_jobs_of_one_measure_read_only_its_files(spark, sf0001):
+    from vitalgrid import jobs
+
+    for job in (jobs.top_counties_by_measure, jobs.counties_in_state, jobs.state_measure_ranking, jobs.uninsured_scatter):
+        plan = physical_plan(job(spark, sf0001, measure="OBESITY"))
+        assert "PartitionFilters: [isnotnull(measure_id" in plan and "= OBESITY)" in plan
+        assert "measure_name" not in plan.split("ReadSchema:")[1].splitlines()[0]

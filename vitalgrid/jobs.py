@@ -19,7 +19,7 @@ from vitalgrid import domain
 from vitalgrid.plans import analyses as A
 from vitalgrid.plans import insights as I
 from vitalgrid.plans import quality as Q
-from vitalgrid.plans import deliveries, geography, history, ingest, intervals, releases, repair, scatter, staging, summary
+from vitalgrid.plans import deliveries, estimates, geography, history, ingest, intervals, releases, repair, scatter, staging, summary
 from vitalgrid.plans import refresh as R
 from vitalgrid.plans.models import CountyHealthModels
 from vitalgrid.sources import landed, payloads
@@ -166,6 +166,23 @@ def geographic_hot_spots(spark: SparkSession, data_dir: str, k: int = 8) -> Data
     return geography.geographic_hot_spots(m.raw_measures, m.staged_measures, k)
 
 
+def burden_regions(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Regions of neighbouring counties that are burdened in the same measure."""
+    m = _models(spark, data_dir)
+    return geography.burden_regions(m.raw_measures, m.staged_measures, k)
+
+
+def county_rank_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National ranks as intervals that reflect the confidence limits of all counties."""
+    return intervals.county_rank_intervals(_models(spark, data_dir).staged_measures)
+
+
+def estimate_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county with every measure, missing values filled up with estimates."""
+    m = _models(spark, data_dir)
+    return estimates.estimate_missing_values(m.staged_measures, landed.read_archived_releases(spark, data_dir), m.id_width)
+
+
 def stage_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged measures, published as the view ``stg_measures``."""
     return publish_view(_models(spark, data_dir).staged_measures, "stg_measures")

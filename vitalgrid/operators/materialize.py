@@ -33,6 +33,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` to the shared folder and return a DataFrame that reads the files.
+
+    Unlike a checkpoint this tells the planner the true size, which loops need: estimates
+    carried from round to round grow beyond all bounds. With ``partition_by`` a filter on
+    that column reads only its own files; rows are first gathered by it, large groups in
+    several tasks."""
+    path = f"{shared_folder(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    if partition_by:
+        df.hint("rebalance", F.col(partition_by)).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_observed(df: DataFrame, columns: list[str], metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
     """Store ``columns`` of ``df`` in the shared folder and collect aggregate ``metrics``
     over its rows in the same pass.

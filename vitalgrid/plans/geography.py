@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from vitalgrid.functions import rounded_mean
 from vitalgrid.operators.materialize import materialize
 from vitalgrid.operators.neighbors import nearest_neighbours
+from vitalgrid.operators.ranking import with_percent_ranks
+from vitalgrid.operators.regions import connected_regions
+
+#: National percentile rank from which a county counts as burdened.
+BURDENED_RANK = 75
 
 
 def county_points(measures: DataFrame) -> DataFrame:
@@ -24,6 +29,11 @@ def county_points(measures: DataFrame) -> DataFrame:
     )
 
 
+def located_counties(measures: DataFrame, rows: DataFrame) -> DataFrame:
+    """Points of the counties in ``rows``; those without a complete point are missing."""
+    return materialize(county_points(measures).join(rows.select("county_fips").distinct(), "county_fips", "left_semi"))
+
+
 def geographic_hot_spots(measures: DataFrame, staged: DataFrame, k: int = 8) -> DataFrame:
     """Each county and measure beside the mean of its ``k`` nearest counties and the
     national mean, with a pattern such as ``high-low``.
@@ -32,7 +42,7 @@ def geographic_hot_spots(measures: DataFrame, staged: DataFrame, k: int = 8) ->
     distances do. Counties without a complete point are left out of every mean.
     Means are compared by exact sums and rounded for output only."""
     rows = staged.select("county_fips", "measure_id", "prevalence_pct")
-    points = materialize(county_points(measures).join(rows.select("county_fips").distinct(), "county_fips", "left_semi"))
+    points = located_counties(measures, rows)
     rows = materialize(rows.join(points.select("county_fips"), "county_fips"))
     peers = nearest_neighbours(points, "county_fips", ["x", "y", "z"], k)
 
@@ -61,3 +71,38 @@ def geographic_hot_spots(measures: DataFrame, staged: DataFrame, k: int = 8) ->
         F.coalesce("neighbor_n", F.lit(0)).cast("long").alias("neighbors_with_value"),
         "neighbor_avg_pct", "national_avg_pct", F.concat(own, F.lit("-"), near).alias("pattern"),
     )
+
+
+def burden_regions(measures: DataFrame, staged: DataFrame, k: int = 8, min_rank: int = BURDENED_RANK) -> DataFrame:
+    """Regions of neighbouring counties that are burdened in the same measure, across
+    state borders: one row per burdened county and measure, with its region.
+
+    A county is burdened where its national percentile rank is ``min_rank`` or more.
+    Two burdened counties touch if either is among the ``k`` nearest of the other;
+    a region holds all counties that touch directly or through others, and is named
+    after its smallest county. Counties without a complete point are left out, but
+    they count in the ranks."""
+    rows = staged.select("county_fips", "measure_id", "prevalence_pct", "total_population")
+    points = located_counties(measures, rows)
+    peers = nearest_neighbours(points, "county_fips", ["x", "y", "z"], k)
+    ranked = with_percent_ranks(rows, "prevalence_pct", {"national_pct_rank": ["measure_id"]})
+    burdened = materialize(
+        ranked.filter(F.col("prevalence_pct").isNotNull() & (F.col("national_pct_rank") >= min_rank))
+        .join(points.select("county_fips"), "county_fips", "left_semi")
+    )
+
+    keys = burdened.select("measure_id", "county_fips")
+    near = peers.select("county_fips", F.col("peer_county_fips").alias("other")).join(keys, "county_fips")
+    near = near.join(keys.withColumnRenamed("county_fips", "other"), ["measure_id", "other"], "left_semi")
+    back = near.select("measure_id", F.col("other").alias("county_fips"), F.col("county_fips").alias("other"))
+    regions = connected_regions(keys, near.unionByName(back), "measure_id", "county_fips")
+
+    placed = materialize(burdened.join(regions, ["measure_id", "county_fips"]))
+    totals = placed.groupBy("measure_id", "region_id").agg(
+        F.count(F.lit(1)).alias("region_counties"),
+        F.sum(F.col("total_population").cast("long")).alias("region_population"),
+        rounded_mean("prevalence_pct").alias("region_avg_pct"),
+    )
+    return placed.join(totals, ["measure_id", "region_id"]).select(
+        "county_fips", "measure_id", "region_id", "region_counties", "region_population", "region_avg_pct"
+    )

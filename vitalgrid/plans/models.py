@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalgrid import domain
+from vitalgrid.operators.materialize import store
 from vitalgrid.plans import ingest, marts, staging
 from vitalgrid.sources import landed
 
@@ -75,7 +76,8 @@ class CountyHealthModels:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return marts.build_health_fact(self.enriched, self.dimension)
+        """The fact, stored by measure: an analysis of one measure reads only its files."""
+        return store(marts.build_health_fact(self.enriched, self.dimension), partition_by="measure_id")
 
     @cached_property
     def wide(self) -> DataFrame:
