@@ -2,9 +2,9 @@
 
 ``materialize`` cuts lineage with a reliable checkpoint in the cluster's
 shared checkpoint folder (``spark.checkpoint.dir``), so a lost executor does
-not force a recomputation of everything upstream. ``join_lookup`` broadcasts
-a lookup side only after counting it, and falls back to a shuffle join past
-the bound.
+not force a recomputation of everything upstream. ``store`` writes files instead,
+whose size the planner knows; ``join_lookup`` relies on that to broadcast only
+small lookup tables.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast; larger ones are shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; where none is set, one under the warehouse."""
@@ -61,19 +58,10 @@ def write_observed(df: DataFrame, columns: list[str], metrics: dict[str, Column]
     return spark.read.schema(stored.schema).parquet(path), seen.get
 
 
-def join_lookup(
-    big: DataFrame,
-    lookup: DataFrame,
-    on: list[str],
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` to an aggregated ``lookup`` table.
-
-    The lookup is materialised and counted; it is broadcast only when its row
-    count is within ``max_broadcast_rows``. Otherwise the join shuffles both
-    sides on ``on`` (adaptive execution still splits skewed partitions)."""
-    lookup = materialize(lookup)
-    if lookup.count() <= max_broadcast_rows:
-        return big.join(F.broadcast(lookup), on, how)
-    return big.join(lookup, on, how)
+def join_lookup(big: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` to an aggregated ``lookup`` table, which is computed once.
+
+    The lookup is stored first, so the planner knows its size in bytes: it is broadcast
+    within Spark's limit (``spark.sql.autoBroadcastJoinThreshold``). Beyond it, both sides
+    are shuffled on ``on``, and adaptive execution splits skewed partitions."""
+    return big.join(store(lookup), on, how)
