@@ -8,7 +8,7 @@ import pytest
 
 from vitalgrid.plans import analyses as A
 from vitalgrid.plans import insights as I
-from vitalgrid.plans import marts
+from vitalgrid.plans import marts, quality
 from vitalgrid.plans.models import CountyHealthModels
 
 
@@ -62,3 +62,9 @@ def test_jobs_of_one_measure_read_only_its_files(spark, sf0001):
         plan = physical_plan(job(spark, sf0001, measure="OBESITY"))
         assert "PartitionFilters: [isnotnull(measure_id" in plan and "= OBESITY)" in plan
         assert "measure_name" not in plan.split("ReadSchema:")[1].splitlines()[0]
+
+
+def test_quantile_sketches_are_kept_by_measure_and_not_by_county(models):
+    plan = physical_plan(quality.approx_measure_summary(models.fact))
+    sketches = [part for part in plan.split("\n\n") if "Aggregate" in part and "percentile_approx(" in part]
+    assert sketches and not any("county_fips" in part for part in sketches)
