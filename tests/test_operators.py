@@ -123,3 +123,44 @@ def test_nearest_neighbours_match_brute_force(spark):
         expected = sorted((d[i, j], keys[j]) for j in range(n) if j != i)[:5]
         assert [mine[k][r][0] for r in range(1, 6)] == [e[1] for e in expected]
         assert all(abs(mine[k][r][1] - expected[r - 1][0]) < 1e-12 for r in range(1, 6))
+
+
+def test_nearest_neighbours_look_into_few_boxes():
+    import numpy as np
+    import pyarrow as pa
+
+    from vitalgrid.operators import neighbors
+
+    points = np.random.default_rng(3).uniform(size=(20_000, 3))
+    box = neighbors._box_of(points, neighbors._cuts(points, 200))
+    boxes = np.unique(box)
+    low, high = (np.array([edge(points[box == b], axis=0) for b in boxes]) for edge in (np.min, np.max))
+    search = neighbors._within_boxes(["x", "y", "z"], 5, boxes, np.zeros(len(boxes)), low, high)
+    here = points[box == boxes[0]]
+    found = search(pa.table({
+        "_key": np.arange(len(here)), "x": here[:, 0], "y": here[:, 1], "z": here[:, 2],
+        "_asks": np.ones(len(here), bool), "_box": np.full(len(here), boxes[0]),
+    }))
+    assert len(boxes) > 100 and len(here) <= 200
+    assert sum(map(len, found["_visits"].to_pylist())) < 5 * len(here)
+
+
+def test_nearest_neighbours_within_groups(spark):
+    from vitalgrid.operators.neighbors import nearest_neighbours
+
+    rng = random.Random(5)
+    rows = [(f"k{i:03d}", "ABBCCCCC"[i % 8] if i else "alone", float(rng.randint(0, 9)), float(rng.randint(0, 9)))
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "key string, part string, a double, b double")
+    got = nearest_neighbours(df, "key", ["a", "b"], 3, band_size=8, within=F.col("part")).collect()
+    expected = set()
+    for key, part, a, b in rows:
+        near = sorted((((a - c) ** 2 + (b - d) ** 2) ** 0.5, k) for k, p, c, d in rows if p == part and k != key)
+        expected |= {(key, rank, k, d) for rank, (d, k) in enumerate(near[:3], 1)}
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
+def test_positions_are_kept_as_compact_files(spark):
+    df = spark.range(50).select((F.col("id") % 3).alias("g"), "id")
+    (file, *_) = ordered_positions(df, ["g"], [F.col("id").asc()]).inputFiles()
+    assert file.endswith(".parquet")

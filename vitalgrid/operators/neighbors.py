@@ -1,131 +1,255 @@
 """Exact k-nearest neighbours without comparing all pairs.
 
-Points are projected on a unit direction u (the first principal axis of the
-data). For any two points |u·a − u·b| <= ||a − b||, so the projection gives
-a lower bound on distance. Points are cut into equal-count bands along the
-projection (exact positions from ``operators.sequence``, so a dense region
-never makes a band larger), and each point is compared with the points of
-its own and neighbouring bands only: at most (2W + 1) x band_size
-candidates, an equi-join on band id with no skew.
-
-A point's k-th candidate distance d is final when every point outside the
-searched bands is provably farther: the projection gap to the nearest
-unsearched band exceeds d. Points that are not yet proven are searched again
-with a wider window; the loop ends when every point is proven (at the
-latest when the window covers all bands), so results are exact, ties broken
-by key.
+Space is cut into boxes of about equally many points, by medians of a bounded sample
+(which only decides how even the boxes are). Each point is first compared with
+the points of its own box. The distance of its k-th neighbour there is an upper
+bound, so only boxes that lie within it can hold a nearer point, and the point is
+sent to those alone. Results are exact, ties broken by key.
+
+Where more than k points share one place, the smallest keys among them are each
+other's neighbours and stand for all in the search. So a box holds few points of
+one place, and no box grows with the number of copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from vitalgrid.operators.materialize import materialize
-from vitalgrid.functions.ratios import floor_div
-from vitalgrid.operators.sequence import ordered_positions
+from vitalgrid.operators.materialize import store
 
+#: Points from which the boxes are cut, at most about.
+SAMPLE = 200_000
+#: Sampled points of one box, at least about.
+SAMPLE_PER_BOX = 16
+#: Distances held at once by a task.
+DISTANCES = 100_000
+#: Relative allowance for rounding where squared distances are compared.
 _SAFETY = 1e-9
-
-
-def principal_axis(points: DataFrame, dims: Sequence[str]) -> list[float]:
-    """Unit first principal axis, from the d x d covariance (one aggregate;
-    the small matrix is decomposed on the driver)."""
-    import numpy as np
-
-    d = len(dims)
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(c).alias(f"s{i}") for i, c in enumerate(dims)]
-    aggs += [F.sum(F.col(a) * F.col(b)).alias(f"p{i}_{j}") for i, a in enumerate(dims) for j, b in enumerate(dims) if j >= i]
-    r = points.agg(*aggs).first()
-    n = r["n"] or 0
-    if n < 2:
-        return [1.0 / np.sqrt(d)] * d
-    s = np.array([r[f"s{i}"] for i in range(d)], dtype="float64")
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = (r[f"p{i}_{j}"] - s[i] * s[j] / n) / (n - 1)
-    vals, vecs = np.linalg.eigh(cov)
-    axis = vecs[:, int(np.argmax(vals))]
-    norm = float(np.linalg.norm(axis))
-    if not np.isfinite(norm) or norm == 0:
-        return [1.0 / np.sqrt(d)] * d
-    return [float(v) / norm for v in axis]
-
-
-def _sq_dist(dims: Sequence[str], left: str, right: str) -> Column:
-    return sum(((F.col(f"{left}{i}") - F.col(f"{right}{i}")) ** 2 for i in range(len(dims))), F.lit(0.0))
+_NONE = np.zeros(0, np.int64)
+
+
+def _cuts(sample: np.ndarray, most: int) -> list[tuple[int, float, int, int]]:
+    """A tree of cuts (dimension, value, lower, upper): points below ``value`` go on to
+    node ``lower``, others to ``upper``. A node of dimension -1 is a box, numbered by ``lower``."""
+    nodes, boxes, waiting = [(-1, 0.0, 0, 0)], 0, [(0, sample)]
+    while waiting:
+        at, points = waiting.pop()
+        spread = np.ptp(points, axis=0) if len(points) > most else np.zeros(1)
+        if not spread.max() > 0:
+            nodes[at] = (-1, 0.0, boxes, 0)
+            boxes += 1
+            continue
+        dim = int(np.argmax(spread))
+        values = points[:, dim]
+        value = float(np.median(values))
+        if value <= values.min():
+            value = float(values[values > value].min())
+        below = values < value
+        nodes[at] = (dim, value, len(nodes), len(nodes) + 1)
+        waiting += [(len(nodes), points[below]), (len(nodes) + 1, points[~below])]
+        nodes += [(-1, 0.0, 0, 0)] * 2
+    return nodes
+
+
+def _box_of(points: np.ndarray, nodes: list[tuple[int, float, int, int]]) -> np.ndarray:
+    """The number of the box that each point lies in."""
+    dim, value, lower, upper = (np.array(column) for column in zip(*nodes))
+    at = np.zeros(len(points), np.int64)
+    rows = np.arange(len(points))
+    while len(rows := rows[dim[at[rows]] >= 0]):
+        node = at[rows]
+        at[rows] = np.where(points[rows, dim[node]] < value[node], lower[node], upper[node])
+    return lower[at]
+
+
+def _coordinates(table: pa.Table | pa.RecordBatch, dims: Sequence[str]) -> np.ndarray:
+    return np.stack([np.asarray(table.column(name), dtype="float64") for name in dims], axis=1)
+
+
+def _squares(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Squared distances of all queries from all points, summed in the order of the dimensions."""
+    total = np.zeros((len(queries), len(points)))
+    for dim in range(points.shape[1]):
+        apart = queries[:, dim, None] - points[None, :, dim]
+        apart *= apart
+        total += apart
+    return total
+
+
+def _gaps(low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Squared distances between boxes, given by their edges."""
+    return (np.maximum(np.maximum(lows - high, low - highs), 0) ** 2).sum(axis=-1)
+
+
+def _first_of_each(row: np.ndarray, point: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` nearest points of each row, equal distances in the order of the points."""
+    order = np.lexsort((point, distance, row))
+    row, point, distance = row[order], point[order], distance[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[kept], point[kept], distance[kept]
+
+
+def _within_boxes(dims: list[str], k: int, boxes: np.ndarray, groups: np.ndarray, low: np.ndarray, high: np.ndarray):
+    """For the points of one box: their nearest ones in it, and the other boxes to look in."""
+
+    def search(table: pa.Table) -> pa.Table:
+        table = table.sort_by("_key").combine_chunks()
+        points = _coordinates(table, dims)
+        asked = np.flatnonzero(np.asarray(table["_asks"]))
+        own = int(np.flatnonzero(boxes == table["_box"][0].as_py())[0])
+        others = np.flatnonzero((groups == groups[own]) & (boxes != boxes[own]))
+        rows, peers, distances, reach = [_NONE], [_NONE], [np.zeros(0)], [np.zeros(0)]
+        step = max(1, DISTANCES // len(points))
+        for start in range(0, len(asked), step):
+            here = asked[start : start + step]
+            squares = _squares(points[here], points)
+            squares[np.arange(len(here)), here] = np.inf
+            bound = np.full(len(here), np.inf)
+            if len(points) > k:
+                bound = np.partition(squares, k - 1, axis=1)[:, k - 1] * (1 + _SAFETY)
+            row, point = np.nonzero((squares <= bound[:, None]) & np.isfinite(squares))
+            row, point, distance = _first_of_each(row, point, np.sqrt(squares[row, point]), k)
+            rows.append(row + start)
+            peers.append(point)
+            distances.append(distance)
+            reach.append(bound)
+
+        reach, visitors, visited = np.concatenate(reach), [_NONE], [_NONE]
+        order = np.argsort(reach)  # points that reach far are few, and look through the boxes together
+        for start in range(0, len(order), 64):
+            row = order[start : start + 64]
+            x, bound = points[asked[row]], reach[row]
+            near = others[_gaps(x.min(axis=0), x.max(axis=0), low[others], high[others]) <= bound.max()]
+            at, other = np.nonzero(_gaps(x[:, None], x[:, None], low[near], high[near]) <= bound[:, None])
+            visitors.append(row[at])
+            visited.append(boxes[near[other]])
+        visitors, visited = np.concatenate(visitors), np.concatenate(visited)
+        order = np.argsort(visitors, kind="stable")
+
+        def lists(row: np.ndarray, values: pa.Array) -> pa.Array:
+            ends = np.searchsorted(row, np.arange(len(asked) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(ends), values)
+
+        row = np.concatenate(rows)
+        peer = pa.concat_arrays(table["_key"].chunks).take(pa.array(np.concatenate(peers)))
+        asking = table.select(["_key", *dims]).take(pa.array(asked))
+        found = {
+            "_reach": pa.array(reach),
+            "_peers": lists(row, peer),
+            "_distances": lists(row, pa.array(np.concatenate(distances))),
+            "_visits": lists(visitors[order], pa.array(visited[order])),
+        }
+        return pa.table({name: asking[name] for name in asking.column_names} | found)
+
+    return search
+
+
+def _across_boxes(dims: list[str], k: int):
+    """For the visitors of one box: the nearest of its points within their reach. Its own
+    points have no reach."""
+
+    def search(everyone: pa.Table) -> pa.Table:
+        visitors = everyone.filter(everyone["_reach"].is_valid()).combine_chunks()
+        table = everyone.filter(everyone["_reach"].is_null()).sort_by("_key").combine_chunks()
+        points, queries = _coordinates(table, dims), _coordinates(visitors, dims)
+        reach = np.asarray(visitors["_reach"])
+        rows, peers, distances = [_NONE], [_NONE], [np.zeros(0)]
+        step = max(1, DISTANCES // max(len(points), 1))
+        for start in range(0, len(queries), step):
+            squares = _squares(queries[start : start + step], points)
+            row, point = np.nonzero(squares <= reach[start : start + step, None])
+            row, point, distance = _first_of_each(row, point, np.sqrt(squares[row, point]), k)
+            rows.append(row + start)
+            peers.append(point)
+            distances.append(distance)
+        return pa.table({
+            "_key": visitors["_key"].take(pa.array(np.concatenate(rows))),
+            "_peer": table["_key"].take(pa.array(np.concatenate(peers))),
+            "_distance": np.concatenate(distances),
+        })
+
+    return search
+
+
+def _boxed(points: DataFrame, dims: list[str], box_size: int) -> DataFrame:
+    """``points`` with ``_box``, the number of the box within their group; stored."""
+    count = points.count()
+    share = min(1.0, SAMPLE / max(count, 1))
+    drawn = F.pmod(F.xxhash64("_key"), F.lit(1 << 20)) < int(share * (1 << 20))
+    sample = points.where(drawn).select("_group", *dims).toArrow().to_pandas()
+    most = max(box_size * share, min(SAMPLE_PER_BOX, box_size))
+    trees = {group: _cuts(rows[dims].to_numpy("float64"), most) for group, rows in sample.groupby("_group")}
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coordinates, box = _coordinates(batch, dims), np.zeros(batch.num_rows, np.int64)
+            group = batch.column("_group").dictionary_encode()
+            codes = np.asarray(group.indices)
+            for code, name in enumerate(group.dictionary.to_pylist()):
+                if name in trees:
+                    rows = np.flatnonzero(codes == code)
+                    box[rows] = _box_of(coordinates[rows], trees[name])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(box)], [*batch.schema.names, "_part"])
+
+    schema = StructType([*points.schema, StructField("_part", LongType())])
+    return store(points.mapInArrow(place, schema).withColumn("_box", F.xxhash64("_group", "_part")).drop("_part"))
 
 
 def nearest_neighbours(
-    points: DataFrame, key: str, dims: Sequence[str], k: int, band_size: int = 64, first_window: int = 1,
-    within: Column | None = None,
+    points: DataFrame, key: str, dims: Sequence[str], k: int, band_size: int = 512, within: Column | None = None,
 ) -> DataFrame:
     """For every point, its ``k`` nearest other points by Euclidean distance
     over ``dims`` (ties by key): rows (key, peer_rank, peer_key, distance).
     ``points`` holds one row per key and no NULL coordinates. With ``within``, a
-    column that is never NULL, only points of equal value are compared."""
-    dims = list(dims)
-    axis = principal_axis(points, dims)
+    column that is never NULL, only points of equal value are compared. A box holds
+    about ``band_size`` points."""
+    names = [f"_x{i}" for i in range(len(dims))]
     group = F.lit("") if within is None else within
-    base = points.select(F.col(key).alias("_key"), group.alias("_group"), *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(dims)])
-    base = base.withColumn("_p", sum((F.col(f"_x{i}") * F.lit(u) for i, u in enumerate(axis)), F.lit(0.0)))
-    placed = ordered_positions(base, ["_group"], [F.col("_p").asc(), F.col("_key").asc()], position="_pos", group_size="_size")
-    band = floor_div(F.col("_pos") - 1, F.lit(band_size).cast("long"))
-    last_band = floor_div(F.col("_size") - 1, F.lit(band_size).cast("long"))
-    banded = materialize(placed.withColumn("_band", band).withColumn("_last", last_band).drop("_pos", "_size"))
-    bands = materialize(banded.groupBy("_group", "_band").agg(F.min("_p").alias("_lo"), F.max("_p").alias("_hi")))
-    first_lo = bands.select("_group", F.col("_band").alias("_from"), F.col("_lo").alias("_from_lo"))
-    last_hi = bands.select("_group", F.col("_band").alias("_to"), F.col("_hi").alias("_to_hi"))
-
-    candidates = banded.select(
-        "_group", F.col("_key").alias("_c_key"), F.col("_band").alias("_c_band"),
-        *[F.col(f"_x{i}").alias(f"_c{i}") for i in range(len(dims))],
+    # Adding 0.0 turns -0.0 into 0.0, so that equal places are equal everywhere.
+    base = store(points.select(
+        F.col(key).alias("_key"), group.alias("_group"),
+        *[(F.col(c).cast("double") + F.lit(0.0)).alias(name) for c, name in zip(dims, names)],
+    ))
+    place = ["_group", *names]
+    first = F.row_number().over(Window.partitionBy(*place).orderBy("_key"))
+    firsts = base.withColumn("_nth", first).where(F.col("_nth") <= k + 1)
+    firsts = store(firsts.withColumn("_asks", F.count(F.lit(1)).over(Window.partitionBy(*place)) <= k).drop("_nth"))
+    crowded = firsts.where("NOT _asks").groupBy(*place).agg(F.sort_array(F.collect_list("_key")).alias("_all"))
+    together = base.join(crowded, place).select(
+        "_key", F.posexplode(F.slice(F.array_remove("_all", F.col("_key")), 1, k)).alias("_nth", "_peer")
+    ).select("_key", (F.col("_nth") + 1).alias("peer_rank"), "_peer", F.lit(0.0).alias("_distance"))
+
+    boxed = _boxed(firsts, names, band_size)
+    edges = boxed.groupBy("_group", "_box").agg(
+        *[F.min(name).alias(f"low{name}") for name in names], *[F.max(name).alias(f"high{name}") for name in names]
+    ).toArrow().to_pandas()
+    boxes, groups = edges["_box"].to_numpy("int64"), edges["_group"].astype("category").cat.codes.to_numpy()
+    low, high = (edges[[f"{side}{name}" for name in names]].to_numpy("float64") for side in ("low", "high"))
+
+    # A fixed number of tasks: the rows are few bytes, but each takes much work.
+    tasks = max(1, min(len(boxes), int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    kind = points.schema[key].dataType.simpleString()
+    places = ", ".join(f"{name} double" for name in names)
+    inside = store(boxed.repartition(tasks, "_box").groupBy("_box").applyInArrow(
+        _within_boxes(names, k, boxes, groups, low, high),
+        f"_key {kind}, {places}, _reach double, _peers array<{kind}>, _distances array<double>, _visits array<long>",
+    ))
+    visitors = inside.select("_key", *names, "_reach", F.explode("_visits").alias("_box"))
+    everyone = visitors.unionByName(boxed.select("_box", "_key", *names, F.lit(None).cast("double").alias("_reach")))
+    across = everyone.repartition(tasks, "_box").groupBy("_box").applyInArrow(
+        _across_boxes(names, k), f"_key {kind}, _peer {kind}, _distance double"
     )
-    pending = banded
-    found = []
-    window = max(1, first_window)
-    while True:
-        queries = pending.select(
-            "_key", "_group", "_last", "_p", *[F.col(f"_x{i}").alias(f"_q{i}") for i in range(len(dims))],
-            F.greatest(F.col("_band") - window, F.lit(0)).alias("_from"),
-            F.least(F.col("_band") + window, F.col("_last")).alias("_to"),
-        )
-        probe = queries.withColumn("_c_band", F.explode(F.sequence(F.col("_from"), F.col("_to"))))
-        pairs = probe.join(candidates, ["_group", "_c_band"]).filter(F.col("_key") != F.col("_c_key"))
-        # rank on the reported distance itself, so equal distances tie exactly
-        pairs = pairs.withColumn("_dist", F.sqrt(_sq_dist(dims, "_q", "_c")))
-        w = Window.partitionBy("_key").orderBy(F.col("_dist").asc(), F.col("_c_key").asc())
-        top = pairs.withColumn("peer_rank", F.row_number().over(w)).filter(F.col("peer_rank") <= k)
-        top = materialize(top.select("_key", "peer_rank", "_c_key", "_dist"))
-
-        # Proof: points outside the searched bands lie at least the projection
-        # gap to the searched range's edges away.
-        per = queries.join(
-            top.groupBy("_key").agg(F.count(F.lit(1)).alias("_found"), F.max("_dist").alias("_dk")), "_key", "left"
-        )
-        per = per.join(first_lo, ["_group", "_from"], "left").join(last_hi, ["_group", "_to"], "left")
-        gap_low = F.when(F.col("_from") > 0, F.col("_p") - F.col("_from_lo"))
-        gap_high = F.when(F.col("_to") < F.col("_last"), F.col("_to_hi") - F.col("_p"))
-        margin = F.least(F.coalesce(gap_low, F.lit(float("inf"))), F.coalesce(gap_high, F.lit(float("inf"))))
-        everything = (F.col("_from") == 0) & (F.col("_to") == F.col("_last"))
-        close_enough = F.col("_dk") * (1 + _SAFETY) + _SAFETY < margin
-        proven = everything | (F.coalesce(F.col("_found"), F.lit(0)) >= k) & close_enough
-        status = materialize(per.select("_key", proven.alias("_proven")))
-
-        done = top.join(status.filter(F.col("_proven")).select("_key"), "_key", "left_semi")
-        found.append(done)
-        pending = materialize(banded.join(status.filter(~F.col("_proven")).select("_key"), "_key", "left_semi"))
-        if pending.count() == 0:
-            break
-        window *= 4
-
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out.select(
+    near = inside.select("_key", F.inline(F.arrays_zip("_peers", "_distances")).alias("_peer", "_distance"))
+    nearest = Window.partitionBy("_key").orderBy("_distance", "_peer")
+    across = store(across)
+    ranked = near.unionByName(across).withColumn("peer_rank", F.row_number().over(nearest)).where(F.col("peer_rank") <= k)
+    return store(ranked.select("_key", "peer_rank", "_peer", "_distance").unionByName(together)).select(
         F.col("_key").alias(key), F.col("peer_rank").cast("int").alias("peer_rank"),
-        F.col("_c_key").alias(f"peer_{key}"), F.col("_dist").alias("distance"),
+        F.col("_peer").alias(f"peer_{key}"), F.col("_distance").alias("distance"),
     )
