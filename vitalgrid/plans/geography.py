@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid.functions import rounded_mean
-from vitalgrid.operators.materialize import materialize
+from vitalgrid.operators.materialize import store
 from vitalgrid.operators.neighbors import nearest_neighbours
 from vitalgrid.operators.ranking import with_percent_ranks
 from vitalgrid.operators.regions import connected_regions
@@ -31,7 +31,7 @@ def county_points(measures: DataFrame) -> DataFrame:
 
 def located_counties(measures: DataFrame, rows: DataFrame) -> DataFrame:
     """Points of the counties in ``rows``; those without a complete point are missing."""
-    return materialize(county_points(measures).join(rows.select("county_fips").distinct(), "county_fips", "left_semi"))
+    return store(county_points(measures).join(rows.select("county_fips").distinct(), "county_fips", "left_semi"))
 
 
 def geographic_hot_spots(measures: DataFrame, staged: DataFrame, k: int = 8) -> DataFrame:
@@ -43,7 +43,7 @@ def geographic_hot_spots(measures: DataFrame, staged: DataFrame, k: int = 8) ->
     Means are compared by exact sums and rounded for output only."""
     rows = staged.select("county_fips", "measure_id", "prevalence_pct")
     points = located_counties(measures, rows)
-    rows = materialize(rows.join(points.select("county_fips"), "county_fips"))
+    rows = store(rows.join(points.select("county_fips"), "county_fips"))
     peers = nearest_neighbours(points, "county_fips", ["x", "y", "z"], k)
 
     def mean_of(by: list[str], name: str, table: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def burden_regions(measures: DataFrame, staged: DataFrame, k: int = 8, min_rank:
     points = located_counties(measures, rows)
     peers = nearest_neighbours(points, "county_fips", ["x", "y", "z"], k)
     ranked = with_percent_ranks(rows, "prevalence_pct", {"national_pct_rank": ["measure_id"]})
-    burdened = materialize(
+    burdened = store(
         ranked.filter(F.col("prevalence_pct").isNotNull() & (F.col("national_pct_rank") >= min_rank))
         .join(points.select("county_fips"), "county_fips", "left_semi")
     )
@@ -97,7 +97,7 @@ def burden_regions(measures: DataFrame, staged: DataFrame, k: int = 8, min_rank:
     back = near.select("measure_id", F.col("other").alias("county_fips"), F.col("county_fips").alias("other"))
     regions = connected_regions(keys, near.unionByName(back), "measure_id", "county_fips")
 
-    placed = materialize(burdened.join(regions, ["measure_id", "county_fips"]))
+    placed = store(burdened.join(regions, ["measure_id", "county_fips"]))
     totals = placed.groupBy("measure_id", "region_id").agg(
         F.count(F.lit(1)).alias("region_counties"),
         F.sum(F.col("total_population").cast("long")).alias("region_population"),
