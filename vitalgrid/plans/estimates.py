@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid import domain
-from vitalgrid.operators.materialize import join_lookup, materialize
+from vitalgrid.operators.materialize import join_lookup, store
 from vitalgrid.plans.releases import CURRENT_RELEASE, release_values
 
 #: Weights of the latest earlier value and of the one before it.
@@ -62,7 +62,7 @@ def estimate_missing_values(staged: DataFrame, archived: DataFrame, id_width: in
         .withColumn("earlier", F.filter("earlier", lambda e: e["data_year"] < F.col("data_year")))
     )
     places = range(len(EARLIER_WEIGHTS))
-    rows = materialize(rows.select(
+    rows = store(rows.select(
         "county_fips", "measure_id", "state_abbr", "data_year", "prevalence_pct", "own",
         *[F.get("earlier", F.lit(i))[part].alias(f"{part}_{i}") for i in places for part in ("data_year", "value")],
     ))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid import domain
-from vitalgrid.operators.materialize import join_lookup, materialize
+from vitalgrid.operators.materialize import join_lookup, store
 from vitalgrid.plans.analyses import VALUE, with_demographics
 
 #: How often the counties of a quartile are redrawn.
@@ -135,7 +135,7 @@ def county_rank_intervals(staged: DataFrame) -> DataFrame:
     rows = staged.filter("prevalence_pct IS NOT NULL AND ci_low <= ci_high").select(
         "county_fips", "measure_id", "prevalence_pct", (F.col("ci_high") - F.col("ci_low")).alias("width")
     )
-    pairs = materialize(rows.groupBy("measure_id", "prevalence_pct", "width").agg(F.count(F.lit(1)).alias("counties")))
+    pairs = store(rows.groupBy("measure_id", "prevalence_pct", "width").agg(F.count(F.lit(1)).alias("counties")))
 
     def numbers(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         deviation = batch["width"].to_numpy(dtype=float) / WIDTH_IN_DEVIATIONS

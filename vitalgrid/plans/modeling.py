@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalgrid import domain
-from vitalgrid.operators.materialize import join_lookup, materialize
+from vitalgrid.operators.materialize import join_lookup, store
 from vitalgrid.plans.analyses import VALUE, with_demographics
 from vitalgrid.plans.insights import county_measure_matrix
 
@@ -144,7 +144,7 @@ def county_clusters(fact: DataFrame, k: int = 5, measures: Sequence[str] = tuple
     if ``max_iter`` rounds do not reach a fixed point."""
     dims = list(measures)
     profiles = county_measure_matrix(fact, dims).dropna(subset=dims)
-    profiles = materialize(profiles)
+    profiles = store(profiles)
     centres = plus_plus_seeds(profiles, dims, k, "county_fips", seed)
     if not centres:
         return profiles.select("county_fips", F.lit(None).cast("int").alias("cluster"),

@@ -10,7 +10,7 @@ from vitalgrid.functions import decimal_or_null, parse_double, zero_fill
 from vitalgrid.functions.aggregates import rounded_stat
 from vitalgrid.functions.ratios import rounded_ratio
 from vitalgrid.operators.dedup import latest_per_key
-from vitalgrid.operators.materialize import materialize
+from vitalgrid.operators.materialize import store
 from vitalgrid.operators.ranking import with_percent_ranks
 from vitalgrid.plans.staging import drop_national_and_missing
 
@@ -56,7 +56,7 @@ def build_metrics_timeseries(current: DataFrame, archived: DataFrame, id_width:
         Window.unboundedPreceding, -1
     )
     change = F.col("prevalence_pct") - F.last("prevalence_pct", ignorenulls=True).over(earlier)
-    changes = materialize(newest.withColumn("change_pct_points", change.cast("decimal(7,2)")))
+    changes = store(newest.withColumn("change_pct_points", change.cast("decimal(7,2)")))
     ranked = with_percent_ranks(changes, "prevalence_pct", {"national_pct_rank": ["measure_id", "data_year"]})
     return ranked.select("county_fips", "measure_id", "data_year", "state_abbr", "release", "prevalence_pct",
                          "national_pct_rank", "change_pct_points")
@@ -85,7 +85,7 @@ def county_trend_lines(timeseries: DataFrame, min_years: int = 3) -> DataFrame:
         "cxy": (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast("decimal(15,0)"),
         "to_last": (n * last - F.col("sx")).cast("decimal(8,0)"),
     })
-    lines = materialize(moments.select(
+    lines = store(moments.select(
         "county_fips", "measure_id", "n_years", "first_year", "last_year",
         rounded_ratio(F.col("cxy"), F.col("vx") * 100, 3).alias("slope_per_year"),
         rounded_ratio(F.col("sy") * F.col("vx") + F.col("cxy") * F.col("to_last"), n * F.col("vx") * 100, 3)
@@ -127,11 +127,11 @@ def release_drift_report(current: DataFrame, archived: DataFrame, id_width: int
         "measure_id", "release", "data_value", held_before.alias("held_before")
     )
     by_release = Window.partitionBy("measure_id").orderBy("release")
-    counted = materialize(values.groupBy("measure_id", "release", "data_value", "held_before").agg(
+    counted = store(values.groupBy("measure_id", "release", "data_value", "held_before").agg(
         F.count(F.lit(1)).alias("n")
     ))
     # One row for each measure and release.
-    releases = materialize(counted.groupBy("measure_id", "release").agg(
+    releases = store(counted.groupBy("measure_id", "release").agg(
         F.sum("n").alias("counties")
     ).withColumns({
         "previous_release": F.lag("release").over(by_release),
