@@ -160,7 +160,8 @@ def test_nearest_neighbours_within_groups(spark):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
-def test_positions_are_kept_as_compact_files(spark):
+def test_positions_are_kept_as_compact_files(spark, capsys):
     df = spark.range(50).select((F.col("id") % 3).alias("g"), "id")
-    (file, *_) = ordered_positions(df, ["g"], [F.col("id").asc()]).inputFiles()
-    assert file.endswith(".parquet")
+    ordered_positions(df, ["g"], [F.col("id").asc()]).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
