@@ -3,13 +3,15 @@ Python evaluation and no exchange that moves all rows to one partition."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from vitalgrid.plans import analyses as A
 from vitalgrid.plans import insights as I
-from vitalgrid.plans import marts, quality
+from vitalgrid.plans import estimates, marts, quality, repair, summary
 from vitalgrid.plans.models import CountyHealthModels
+from vitalgrid.sources import landed
 
 
 def physical_plan(df) -> str:
@@ -68,3 +70,34 @@ def test_quantile_sketches_are_kept_by_measure_and_not_by_county(models):
     plan = physical_plan(quality.approx_measure_summary(models.fact))
     sketches = [part for part in plan.split("\n\n") if "Aggregate" in part and "percentile_approx(" in part]
     assert sketches and not any("county_fips" in part for part in sketches)
+
+
+def nodes_above(plan: str, name: str) -> list[str]:
+    """Names of the plan's nodes that the first node ``name`` sends its rows through."""
+    above, deepest = [], None
+    lines = [re.match(r"([\s:+|*-]*)(?:\(\d+\) )?(\w+)", line) for line in plan.split("\n\n")[0].splitlines()]
+    for line in reversed(lines[: next(i for i, line in enumerate(lines) if line and line[2] == name) + 1]):
+        if line and (deepest is None or len(line[1]) < deepest):
+            deepest = len(line[1])
+            above.append(line[2])
+    return above[1:]
+
+
+def stored_plans(module, monkeypatch, build) -> list[str]:
+    """Plans of what ``build`` stores on its way through ``module``."""
+    plans, store = [], module.store
+
+    def noted(df, *args, **options):
+        plans.append(physical_plan(df))
+        return store(df, *args, **options)
+
+    monkeypatch.setattr(module, "store", noted)
+    build()
+    return plans
+
+
+def test_measures_are_shuffled_as_they_are_read(models):
+    plan = physical_plan(models.staged_measures)
+    assert "hashpartitioning(locationid" in plan and "Exchange" not in nodes_above(plan, "Window")
+    before_shuffle = plan.split("\n\n")[0].split("Exchange")[1]
+    assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
