@@ -101,3 +101,14 @@ def test_measures_are_shuffled_as_they_are_read(models):
     assert "hashpartitioning(locationid" in plan and "Exchange" not in nodes_above(plan, "Window")
     before_shuffle = plan.split("\n\n")[0].split("Exchange")[1]
     assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
+
+
+def test_demographics_and_segments_join_measures_without_another_shuffle_of_these(spark, models, monkeypatch):
+    dimension, enriched = models.dimension, models.enriched
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plans = stored_plans(marts, monkeypatch, lambda: marts.build_health_fact(enriched, dimension))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above = nodes_above(plans[0], "Window")
+    assert above.count("SortMergeJoin") == 2 and "Exchange" not in above
