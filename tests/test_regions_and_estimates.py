@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalgrid import jobs
+from vitalgrid.operators import regions
 from vitalgrid.operators.regions import connected_regions
 from vitalgrid.plans import estimates, intervals
 from vitalgrid.plans.models import CountyHealthModels
@@ -43,6 +44,22 @@ def test_regions_of_long_chains_and_single_nodes(spark):
         (g, n): region for g in nodes for n, region in regions_of(nodes[g], links[g]).items()}
 
 
+def test_nodes_that_are_settled_are_not_stored_again(spark, monkeypatch):
+    stored, store = [], regions.store
+
+    def noted(df):
+        stored.append(store(df))
+        return stored[-1]
+
+    monkeypatch.setattr(regions, "store", noted)
+    nodes = spark.range(200).selectExpr("'a' AS g", "format_string('%03d', id) AS n")
+    links = spark.createDataFrame([("a", "007", "009"), ("a", "009", "008")], "g string, n string, other string")
+    got = {r["n"]: r["region_id"] for r in connected_regions(nodes, links, "g", "n").collect()}
+    assert len(got) == 200 and {n for n, region in got.items() if n != region} == {"008", "009"}
+    assert got["008"] == got["009"] == "007"
+    assert sum(df.count() for df in stored) < 20
+
+
 def test_burden_regions_equal_brute_force(spark, sf001):
     m = CountyHealthModels(spark, sf001)
     got = {(r["measure_id"], r["county_fips"]): r for r in jobs.burden_regions(spark, sf001).collect()}

@@ -41,7 +41,7 @@ def geographic_hot_spots(measures: DataFrame, staged: DataFrame, k: int = 8) ->
     Straight distances between points on the sphere order neighbours as great-circle
     distances do. Counties without a complete point are left out of every mean.
     Means are compared by exact sums and rounded for output only."""
-    rows = staged.select("county_fips", "measure_id", "prevalence_pct")
+    rows = store(staged.select("county_fips", "measure_id", "prevalence_pct"))
     points = located_counties(measures, rows)
     rows = store(rows.join(points.select("county_fips"), "county_fips"))
     peers = nearest_neighbours(points, "county_fips", ["x", "y", "z"], k)
@@ -82,7 +82,7 @@ def burden_regions(measures: DataFrame, staged: DataFrame, k: int = 8, min_rank:
     a region holds all counties that touch directly or through others, and is named
     after its smallest county. Counties without a complete point are left out, but
     they count in the ranks."""
-    rows = staged.select("county_fips", "measure_id", "prevalence_pct", "total_population")
+    rows = store(staged.select("county_fips", "measure_id", "prevalence_pct", "total_population"))
     points = located_counties(measures, rows)
     peers = nearest_neighbours(points, "county_fips", ["x", "y", "z"], k)
     ranked = with_percent_ranks(rows, "prevalence_pct", {"national_pct_rank": ["measure_id"]})
@@ -91,11 +91,15 @@ def burden_regions(measures: DataFrame, staged: DataFrame, k: int = 8, min_rank:
         .join(points.select("county_fips"), "county_fips", "left_semi")
     )
 
-    keys = burdened.select("measure_id", "county_fips")
-    near = peers.select("county_fips", F.col("peer_county_fips").alias("other")).join(keys, "county_fips")
-    near = near.join(keys.withColumnRenamed("county_fips", "other"), ["measure_id", "other"], "left_semi")
-    back = near.select("measure_id", F.col("other").alias("county_fips"), F.col("county_fips").alias("other"))
-    regions = connected_regions(keys, near.unionByName(back), "measure_id", "county_fips")
+    # Neighbours are paired once, with the measures of each side as a list, and not once for every measure.
+    burdens = store(burdened.groupBy("county_fips").agg(F.collect_set("measure_id").alias("burdens")))
+    touching = (
+        peers.select("county_fips", F.col("peer_county_fips").alias("other"))
+        .join(burdens, "county_fips")
+        .join(burdens.select(F.col("county_fips").alias("other"), F.col("burdens").alias("_others")), "other")
+        .select("county_fips", "other", F.explode(F.array_intersect("burdens", "_others")).alias("measure_id"))
+    )
+    regions = connected_regions(burdened.select("measure_id", "county_fips"), touching, "measure_id", "county_fips")
 
     placed = store(burdened.join(regions, ["measure_id", "county_fips"]))
     totals = placed.groupBy("measure_id", "region_id").agg(
