@@ -37,6 +37,24 @@ def test_single_file_keeps_text_and_line_breaks(spark):
         assert list(csv.reader(file)) == [["id", "name"], ["1", "two\nlines"], ["2", ' a "quoted", value '], ["3", ""]]
 
 
+def test_single_file_is_sorted_in_many_tasks(spark, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    coalesce = frame.coalesce
+
+    def noted(df, count):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return coalesce(df, count)
+
+    monkeypatch.setattr(frame, "coalesce", noted)
+    path = tempfile.mkdtemp(prefix="single-file-") + "/out.csv"
+    mixed_up = spark.range(5000).selectExpr("pmod(id * 7, 5000) AS id").repartition(6)
+    assert write_single_csv(mixed_up, path, ["id"]) == 5000
+    with open(path, encoding="utf-8") as file:
+        assert [int(line) for line in list(file)[1:]] == list(range(5000))
+    (plan,) = plans
+    assert "InMemoryTableScan" in plan.split("Sort")[0]
+
+
 def test_every_level_of_the_summary_adds_up(spark, sf001):
     cube = summary.build_summary_cube(CountyHealthModels(spark, sf001).fact)
     totals = cube.groupBy("measure_id", "level").agg(F.sum("value_count").alias("n"), F.sum("sum_pct").alias("s"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,14 +70,20 @@ def write_csv(df: DataFrame, path: str, order_by: list[str] | None = None) -> in
 def write_single_csv(df: DataFrame, path: str, order_by: list[str]) -> int:
     """Write ``df`` in order as one plain CSV file at ``path`` and return its records.
 
-    Sorting is spread over the cluster; one task then reads the sorted partitions in
-    a row and streams them into a file in a folder of its own. The finished file is
-    renamed over an older one in one step, so readers never see half of it."""
+    Sorting is spread over the cluster, and the sorted partitions are kept on its disks
+    until the file is there. One task then only reads them in a row and streams them into
+    a file in a folder of its own. The finished file is renamed over an older one in one
+    step, so readers never see half of it."""
     spark = df.sparkSession
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     written = Observation()
-    ordered = df.orderBy(*order_by).coalesce(1).observe(written, F.count(F.lit(1)).alias("rows"))
-    ordered.write.options(**CSV_OPTIONS).csv(staging)
+    ordered = df.orderBy(*order_by).persist(StorageLevel.DISK_ONLY)
+    try:
+        ordered.count()  # sorts in many tasks
+        in_a_row = ordered.coalesce(1).observe(written, F.count(F.lit(1)).alias("rows"))
+        in_a_row.write.options(**CSV_OPTIONS).csv(staging)
+    finally:
+        ordered.unpersist()
 
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     folder, configuration = hadoop.Path(staging), spark.sparkContext._jsc.hadoopConfiguration()
