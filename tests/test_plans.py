@@ -112,3 +112,8 @@ def test_demographics_and_segments_join_measures_without_another_shuffle_of_thes
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     above = nodes_above(plans[0], "Window")
     assert above.count("SortMergeJoin") == 2 and "Exchange" not in above
+
+
+def test_summary_sorts_the_counties_once(models):
+    plan = physical_plan(summary.build_summary_cube(models.fact))
+    assert len(re.findall(r"^\(\d+\) Window$", plan, re.M)) == 1

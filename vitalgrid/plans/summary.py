@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations
 
@@ -29,6 +30,11 @@ def _by_level(values: list[Column]) -> Column:
                   choices, values[0])
 
 
+def _same(level: list[str]) -> Callable[[Column], Column]:
+    """Whether another row of the county belongs to the same group of ``level`` as this one."""
+    return lambda other: reduce(lambda all_so_far, name: all_so_far & other[name].eqNullSafe(F.col(name)), level, F.lit(True))
+
+
 def build_summary_cube(fact: DataFrame) -> DataFrame:
     """Statistics of every measure for the nation, each dimension and all their combinations.
 
@@ -49,10 +55,10 @@ def build_summary_cube(fact: DataFrame) -> DataFrame:
         F.sum(weight).alias("w"),
         F.sum(value * weight).cast("decimal(26,0)").alias("ws"),
     )
-    marks = {
-        f"c{i}": (F.row_number().over(Window.partitionBy(*county, *level).orderBy(*DIMENSIONS)) == 1).cast("int")
-        for i, level in enumerate(LEVELS)
-    }
+    # A county has one row for each state, quartile and tier it was delivered with, mostly a single one.
+    before = Window.partitionBy(*county).orderBy(*DIMENSIONS).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_before", F.collect_list(F.struct(*DIMENSIONS)).over(before))
+    marks = {f"c{i}": (~F.exists("_before", _same(level))).cast("int") for i, level in enumerate(LEVELS)}
     cube = rows.withColumns(marks).groupingSets(
         [["measure_id", *level] for level in LEVELS], "measure_id", *DIMENSIONS
     ).agg(
