@@ -114,6 +114,13 @@ def test_demographics_and_segments_join_measures_without_another_shuffle_of_thes
     assert above.count("SortMergeJoin") == 2 and "Exchange" not in above
 
 
+def test_estimates_read_the_measures_once(spark, sf0001, models, monkeypatch):
+    archived = landed.read_archived_releases(spark, sf0001)
+    plans = stored_plans(estimates, monkeypatch, lambda: estimates.estimate_missing_values(models.staged_measures, archived, 5))
+    assert len(re.findall(r"^\(\d+\) Window$", plans[0], re.M)) == 1
+    assert not any("Window" in plan for plan in plans[1:])
+
+
 def test_summary_sorts_the_counties_once(models):
     plan = physical_plan(summary.build_summary_cube(models.fact))
     assert len(re.findall(r"^\(\d+\) Window$", plan, re.M)) == 1

@@ -47,6 +47,7 @@ def estimate_missing_values(staged: DataFrame, archived: DataFrame, id_width: in
     of the other counties in the state, or else in the nation. A county's own value
     of the current data year never enters: it is taken out of every mean, exactly, since
     sums are whole numbers. So estimates can also be held against observed values."""
+    staged = store(staged.select("county_fips", "measure_id", "state_abbr", "data_year", "prevalence_pct"))
     # One row for each measure, of which there are a few dozen.
     measures = staged.groupBy("measure_id").agg(F.max("data_year").alias("latest_year")).sort("measure_id").collect()
     every = F.array(*[F.struct(F.lit(r["measure_id"]).alias("measure_id"), F.lit(r["latest_year"]).alias("latest_year"))
