@@ -124,3 +124,7 @@ def test_estimates_read_the_measures_once(spark, sf0001, models, monkeypatch):
 def test_summary_sorts_the_counties_once(models):
     plan = physical_plan(summary.build_summary_cube(models.fact))
     assert len(re.findall(r"^\(\d+\) Window$", plan, re.M)) == 1
+
+
+def test_counties_of_segments_are_counted_without_sets(models):
+    assert "distinct" not in physical_plan(A.segment_breakdown_all(models.fact))

@@ -105,6 +105,21 @@ def _with_county_count(stats: DataFrame, rows: DataFrame, keys: list[str], name:
     return stats.join(counts, same).drop(*[f"_{k}" for k in keys])
 
 
+def _mark_counties(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add a column ``_new_<group>`` for each of ``groups``: 1 in the first row of a measure's
+    county with that value of the group, else 0. So its sum counts different counties.
+
+    The rows of a county are brought together once. A distinct count would keep a
+    set of all counties of every group."""
+    earlier = Window.partitionBy("measure_id", "county_fips").orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.withColumn("_seen", F.collect_set(F.struct(*groups)).over(earlier))
+
+    def new(group: str) -> Column:
+        return (~F.exists("_seen", lambda row: row[group].eqNullSafe(F.col(group)))).cast("long")
+
+    return seen.withColumns({f"_new_{group}": new(group) for group in groups}).drop("_seen")
+
+
 def _state_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
     v = F.col(VALUE)
     stats = rows.groupBy(*keys).agg(
@@ -241,14 +256,13 @@ def segment_breakdown_all(fact: DataFrame, segments: Sequence[str] = tuple(domai
     """Count, mean and sample deviation of every measure within each quartile
     of each segment. The segments are unpivoted with ``stack`` so one
     aggregation (one shuffle) serves all four."""
-    rows = with_demographics(fact)
-    pairs = ", ".join(f"'{s}', {s}" for s in segments)
+    rows = _mark_counties(with_demographics(fact).select("county_fips", "measure_id", VALUE, *segments), segments)
+    pairs = ", ".join(f"'{s}', {s}, _new_{s}" for s in segments)
     long = rows.select(
-        "county_fips", "measure_id", VALUE,
-        F.expr(f"stack({len(segments)}, {pairs}) as (segment, quartile)"),
+        "measure_id", VALUE, F.expr(f"stack({len(segments)}, {pairs}) as (segment, quartile, _new)"),
     ).filter(F.col("quartile").isNotNull())
     return long.groupBy("segment", "quartile", "measure_id").agg(
-        F.count_distinct("county_fips").alias("county_count"),
+        F.sum("_new").alias("county_count"),
         rounded_mean(VALUE).alias("avg_prevalence_pct"),
         rounded_stat(F.stddev_samp(VALUE)).alias("stddev_prevalence"),
     )
