@@ -128,3 +128,7 @@ def test_summary_sorts_the_counties_once(models):
 
 def test_counties_of_segments_are_counted_without_sets(models):
     assert "distinct" not in physical_plan(A.segment_breakdown_all(models.fact))
+
+
+def test_counties_of_composition_groups_are_counted_without_sets(models):
+    assert "distinct" not in physical_plan(A.composition_profile_all_measures(models.fact, models.dimension))

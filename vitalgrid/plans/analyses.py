@@ -337,9 +337,10 @@ def composition_comparison(fact: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def composition_profile_all_measures(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Mean value and county count of every measure per composition group."""
-    rows = _with_composition(fact, dimension)
-    return rows.groupBy("racial_composition_group", "measure_id").agg(
-        F.count_distinct("county_fips").alias("county_count"),
+    group = "racial_composition_group"
+    rows = _with_composition(fact.select("county_fips", "measure_id", VALUE, "has_acs_data"), dimension)
+    return _mark_counties(rows, [group]).groupBy(group, "measure_id").agg(
+        F.sum(f"_new_{group}").alias("county_count"),
         rounded_mean(VALUE).alias("avg_prevalence_pct"),
     )
 
