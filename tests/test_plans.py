@@ -132,3 +132,10 @@ def test_counties_of_segments_are_counted_without_sets(models):
 
 def test_counties_of_composition_groups_are_counted_without_sets(models):
     assert "distinct" not in physical_plan(A.composition_profile_all_measures(models.fact, models.dimension))
+
+
+def test_repaired_rows_are_kept_as_files(models):
+    for repaired, raw in ((repair.repair_measure_records, models.raw_measures),
+                          (repair.repair_demographics, models.raw_demographics)):
+        kept, _ = repaired(raw, models.id_width)
+        assert "ExistingRDD" not in physical_plan(kept)
