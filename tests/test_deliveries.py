@@ -14,6 +14,7 @@ from vitalgrid.plans import deliveries, history, ingest, intervals, repair
 from vitalgrid.plans import refresh as R
 from vitalgrid.plans.models import CountyHealthModels
 from vitalgrid.sources import landed, payloads
+from vitalgrid.streaming import records
 
 
 def rows_of(df, *columns):
@@ -138,3 +139,11 @@ def test_refresh_takes_the_latest_records_and_the_new_survey(spark, sf0001):
     income = {r["fips"]: r["median_household_income"] for r in later.collect()}
     assert all(r["median_household_income"] == income.get(r["county_fips"]) for r in table.collect())
     assert_same_bag(rows_of(spark.table(R.RAW_DEMOGRAPHICS_TABLE), "fips"), [(fips,) for fips in income], "counties")
+
+
+def test_many_small_files_make_one_batch(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/places_raw.parquet").limit(60)
+    rows.repartition(20).write.parquet(f"{tmp_path}/places_raw.parquet")
+    counts = records.stream_quality_counts(spark, str(tmp_path), f"{tmp_path}/counts", f"{tmp_path}/progress")
+    assert counts.agg({"total_rows": "sum"}).first()[0] == rows.where("datavaluetypeid = 'CrdPrv'").count()
+    assert [folder.name for folder in (tmp_path / "counts" / "counters").glob("batch=*")] == ["batch=0"]
