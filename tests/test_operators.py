@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vitalgrid.functions import rounded_mean
 from vitalgrid.operators.dedup import latest_per_key
+from vitalgrid.operators.materialize import gather
 from vitalgrid.operators.ranking import with_percent_ranks
 from vitalgrid.operators.sequence import equal_count_buckets, ordered_positions
 
@@ -165,3 +166,11 @@ def test_positions_are_kept_as_compact_files(spark, capsys):
     ordered_positions(df, ["g"], [F.col("id").asc()]).explain()
     plan = capsys.readouterr().out
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
+def test_gathered_rows_get_more_tasks_as_they_grow(spark):
+    few = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.range(few * 100).selectExpr("id div 2 AS k")
+    got = gather(df, "k", task_rows=20).select("k", F.spark_partition_id().alias("task")).collect()
+    assert len({r.task for r in got}) > 2 * few
+    assert len({(r.k, r.task) for r in got}) == len({r.k for r in got}) == few * 50
