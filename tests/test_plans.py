@@ -139,3 +139,8 @@ def test_repaired_rows_are_kept_as_files(models):
                           (repair.repair_demographics, models.raw_demographics)):
         kept, _ = repaired(raw, models.id_width)
         assert "ExistingRDD" not in physical_plan(kept)
+
+
+def test_coverage_gaps_shuffle_the_records_once(models):
+    plan = physical_plan(quality.measure_coverage_gaps(models.staged_measures))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
