@@ -168,6 +168,17 @@ def test_positions_are_kept_as_compact_files(spark, capsys):
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan
 
 
+def test_equal_count_buckets_of_counted_rows_match_ntile(spark):
+    df = _frame(spark)
+    counted = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("n"))
+    for k in (4, 10, 700):
+        order = [F.col("v").asc_nulls_last()]
+        got = equal_count_buckets(counted, ["g"], order, k, "b", num_partitions=3, times="n").select("g", "v", "b", "n")
+        expected = df.select("g", "v", F.ntile(k).over(Window.partitionBy("g").orderBy(*order)).alias("b"))
+        expected = expected.groupBy("g", "v", "b").agg(F.count(F.lit(1)).alias("n"))
+        assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 def test_gathered_rows_get_more_tasks_as_they_grow(spark):
     few = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df = spark.range(few * 100).selectExpr("id div 2 AS k")

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from vitalgrid.operators.sequence import equal_count_buckets as buckets
 from vitalgrid.plans import analyses as A
 from vitalgrid.plans import insights as I
 from vitalgrid.plans import estimates, marts, quality, repair, summary
@@ -144,3 +145,12 @@ def test_repaired_rows_are_kept_as_files(models):
 def test_coverage_gaps_shuffle_the_records_once(models):
     plan = physical_plan(quality.measure_coverage_gaps(models.staged_measures))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_deciles_order_different_values_and_not_counties(models, monkeypatch):
+    given = []
+    monkeypatch.setattr(A, "equal_count_buckets", lambda df, *args, **more: given.append(df) or buckets(df, *args, **more))
+    A.measure_deciles_all(models.fact)
+    (values,) = given
+    assert "county_fips" not in values.columns
+    assert values.count() == values.select("measure_id", "prevalence_pct").distinct().count()

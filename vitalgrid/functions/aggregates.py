@@ -23,19 +23,25 @@ def exact_mean(c: str | Column) -> Column:
     return F.try_divide(F.sum(c), F.count(c))
 
 
-def rounded_mean(c: str | Column, decimals: int = 2, value_decimals: int = 2) -> Column:
+def rounded_mean(
+    c: str | Column, decimals: int = 2, value_decimals: int = 2, times: str | Column | None = None
+) -> Column:
     """Mean of the non-NULL values rounded half away from zero, as a double.
 
     Values carry at most ``value_decimals`` decimals (fixed-scale inputs) and
     ``decimals >= value_decimals``. The mean is formed from an exact long sum
     of units of ``10**-decimals`` and rounded with integer arithmetic, so no
-    intermediate rounding happens whatever the row count."""
+    intermediate rounding happens whatever the row count. With ``times``, each value
+    counts that many times."""
     if decimals < value_decimals:
         raise ValueError("rounded_mean needs decimals >= value_decimals")
     c = _col(c)
     unit = 10**decimals
-    units = F.sum(F.round(c.cast(DecimalType(18, value_decimals)) * F.lit(unit)).cast("long"))
-    n = F.count(c)
+    units = F.round(c.cast(DecimalType(18, value_decimals)) * F.lit(unit)).cast("long")
+    if times is None:
+        units, n = F.sum(units), F.count(c)
+    else:
+        units, n = F.sum(units * _col(times)), F.coalesce(F.sum(F.when(c.isNotNull(), _col(times))), F.lit(0))
     den = n * F.lit(2)
     # round half away from zero of units / n == sign * floor((2|units| + n) / 2n)
     q = F.abs(units) * F.lit(2) + n

@@ -485,15 +485,19 @@ def state_disparity(fact: DataFrame, measure: str = "DIABETES", min_entities: in
 
 def measure_deciles_all(fact: DataFrame, k: int = 10, num_partitions: int | None = None) -> DataFrame:
     """``k`` equal-count value buckets per measure (NULL values last, ties by
-    key) with count, min, max and mean of each."""
-    rows = with_demographics(fact).select("measure_id", "county_fips", VALUE)
-    buckets = equal_count_buckets(rows, ["measure_id"], lowest_first(), k, "decile", num_partitions)
+    key) with count, min, max and mean of each.
+
+    The results do not depend on which of several equal values lies in which bucket. So
+    the few different values of a measure are put into buckets with their counts, not all
+    counties."""
     v = F.col(VALUE)
+    values = with_demographics(fact).groupBy("measure_id", VALUE).agg(F.count(F.lit(1)).alias("n"))
+    buckets = equal_count_buckets(values, ["measure_id"], [v.asc_nulls_last()], k, "decile", num_partitions, times="n")
     return buckets.groupBy("measure_id", "decile").agg(
-        F.count(F.lit(1)).alias("county_count"),
+        F.sum("n").alias("county_count"),
         F.min(v).cast("double").alias("min_pct"),
         F.max(v).cast("double").alias("max_pct"),
-        rounded_mean(VALUE).alias("avg_pct"),
+        rounded_mean(VALUE, times="n").alias("avg_pct"),
     )
 
 
