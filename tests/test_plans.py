@@ -142,6 +142,12 @@ def test_repaired_rows_are_kept_as_files(models):
         assert "ExistingRDD" not in physical_plan(kept)
 
 
+def test_wide_rows_are_made_after_the_rows_of_a_county_are_together(models):
+    plan = physical_plan(models.wide)
+    shuffles = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", part)]
+    assert len(shuffles) == 1 and "prevalence_pct" in shuffles[0] and "measure_id" in shuffles[0]
+
+
 def test_coverage_gaps_shuffle_the_records_once(models):
     plan = physical_plan(quality.measure_coverage_gaps(models.staged_measures))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
