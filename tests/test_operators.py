@@ -185,3 +185,16 @@ def test_gathered_rows_get_more_tasks_as_they_grow(spark):
     got = gather(df, "k", task_rows=20).select("k", F.spark_partition_id().alias("task")).collect()
     assert len({r.task for r in got}) > 2 * few
     assert len({(r.k, r.task) for r in got}) == len({r.k for r in got}) == few * 50
+
+
+def test_percent_ranks_read_the_rows_once_for_all_levels(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    df = _frame(spark)
+    with_percent_ranks(df.mapInArrow(watch, df.schema), "v", {"nat": ["g"], "st": ["w", "g"]})
+    assert seen.value == df.count()
