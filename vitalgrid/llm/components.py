@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalgrid.llm.storage import stored
+from vitalgrid.llm.storage import joinable, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -19,19 +19,20 @@ def components(links: DataFrame) -> DataFrame:
     links = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    before = None
+    before, rows = None, links.count()
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("lowest")).withColumn("lowest", F.least("a", "lowest"))
+        lowest = joinable(lowest, 2 * rows)
         larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("lowest").alias("b"))
         larger = larger.where("a <> b").distinct()
 
         lowest = larger.groupBy("a").agg(F.min("b").alias("lowest"))
-        smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("lowest").alias("b")).where("a <> b")
+        smaller = larger.join(joinable(lowest, 2 * rows), "a").select(F.col("b").alias("a"), F.col("lowest").alias("b")).where("a <> b")
         links = stored(smaller.unionByName(lowest.withColumnRenamed("lowest", "b")).distinct())
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break
-        before = now
+        before, rows = now, now[0]
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalgrid.llm.components import components
-from vitalgrid.llm.storage import read_table, stored
+from vitalgrid.llm.storage import joinable, read_table, stored
 from vitalgrid.llm.words import chunks, hashed_runs, hashed_words, mixed
 
 #: Similarity from which on documents link, in percent.
@@ -187,10 +187,11 @@ def candidate_links(rows: DataFrame, shingle: int, threshold: int) -> DataFrame:
         .groupBy("a", "b", "class", "least", "settled")
         .agg(F.sum("times").alias("times"))
     )
+    rows = shared.count()
     enough = shared.groupBy("a", "class").agg((F.sum("times") >= F.max("least")).alias("enough")).where("enough")
-    kept = shared.join(enough.select("a").distinct(), "a").where("a <> b").select("a", "b", "settled")
+    kept = shared.join(joinable(enough.select("a").distinct(), rows), "a").where("a <> b").select("a", "b", "settled")
     leaders = kept.where("settled").select(F.col("b").alias("a")).distinct()
-    onward = shared.where("NOT settled AND a <> b").join(leaders, "a")
+    onward = shared.where("NOT settled AND a <> b").join(joinable(leaders, rows), "a")
     return kept.select("a", "b").unionByName(onward.select("a", "b")).distinct()
 
 
@@ -243,37 +244,41 @@ def search(texts: DataFrame, keys: list[str], shingle: int, threshold: int) -> D
 def links(rows: DataFrame, sets: DataFrame, shingle: int, threshold: int) -> DataFrame:
     """Links that connect all documents which the threshold connects; equal sets send one document."""
     groups = components(candidate_links(rows, shingle, threshold))
+    candidates = groups.count()
     firsts = sets.groupBy("high", "low").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
-    members = groups.join(firsts, groups["node"] == firsts["doc_id"]).select("component", "doc_id", "size")
+    members = joinable(groups, candidates).join(firsts, groups["node"] == firsts["doc_id"]).select("component", "doc_id", "size")
     sizes = members.groupBy("component").agg(
         F.count(F.lit(1)).alias("members"), F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks")
     )
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     members = stored(
-        members.join(sizes.where("members > 1"), "component").select("component", "doc_id", "size", "blocks", block.alias("block"))
+        members.join(joinable(sizes.where("members > 1"), candidates), "component").select(
+            "component", "doc_id", "size", "blocks", block.alias("block")
+        )
     )
     # Both searches below read the candidates' texts alone, so all texts are looked through once.
-    texts = stored(rows.join(members.select("doc_id"), "doc_id", "left_semi"))
+    texts = stored(rows.join(joinable(members.select("doc_id")), "doc_id", "left_semi"))
     # The first document of a group goes to each of its blocks.
     everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     placed = members.where("doc_id <> component").select("component", "block", "doc_id").unionByName(
         members.where("doc_id = component").select("component", everywhere, "doc_id")
     )
-    found = stored(search(texts.join(placed, "doc_id"), ["component", "block"], shingle, threshold))
+    found = stored(search(texts.join(joinable(placed), "doc_id"), ["component", "block"], shingle, threshold))
 
     apart = members.where("blocks > 1 AND doc_id <> component").join(
-        found.select(F.col("a").alias("doc_id"), "b"), "doc_id", "left"
+        joinable(found.select(F.col("a").alias("doc_id"), "b")), "doc_id", "left"
     )
     apart = stored(apart.where("b IS NULL OR b <> component").drop("b"))
     if apart.isEmpty():
         return found
     parts = apart.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    parts = joinable(parts)
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part")
     queries = apart.join(parts, "component").select("component", "doc_id", everywhere, part)
     against = members.join(parts, "component").select(
         "component", "doc_id", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     )
-    across = texts.join(queries.unionByName(against).distinct(), "doc_id")
+    across = texts.join(joinable(stored(queries.unionByName(against).distinct())), "doc_id")
     return found.unionByName(search(across, ["component", "block", "part"], shingle, threshold))
 
 
@@ -299,12 +304,12 @@ def similar_documents(
     some = sets.where("n_shingles > 0")
     connected = components(links(rows, some, shingle, threshold))
     firsts = some.groupBy("high", "low").agg(F.min("doc_id").alias("first"))
-    firsts = firsts.join(connected, firsts["first"] == connected["node"], "left").select(
+    firsts = firsts.join(joinable(connected), firsts["first"] == connected["node"], "left").select(
         "high", "low", F.coalesce("component", "first").alias("component_id")
     )
     columns = ("doc_id", "n_shingles", "component_id")
     none = sets.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
-    return some.join(firsts, ["high", "low"]).select(*columns).unionByName(none.select(*columns))
+    return some.join(joinable(firsts, sets.count()), ["high", "low"]).select(*columns).unionByName(none.select(*columns))
 
 
 def drop_near_duplicates(
@@ -320,7 +325,7 @@ def drop_near_duplicates(
     groups = similar_documents(docs, id_col, text_col, shingle, threshold)
     # Once stored, the ids have a known size, and Spark sends them to the texts where they are few.
     dropped = stored(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped_id")))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped_id"], "left_anti")
+    return docs.join(joinable(dropped), docs[id_col] == dropped["_dropped_id"], "left_anti")
 
 
 def grouped_documents(spark: SparkSession, folder: str) -> DataFrame:
