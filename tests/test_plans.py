@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from vitalgrid import jobs
 from vitalgrid.operators.sequence import equal_count_buckets as buckets
 from vitalgrid.plans import analyses as A
 from vitalgrid.plans import insights as I
@@ -49,7 +50,8 @@ def test_plan_stays_distributed_and_in_the_jvm(models, name):
 
 
 def test_single_measure_reads_prune_partitions_and_columns(spark, sf0001, tmp_path):
-    
+    from vitalgrid import jobs
+
     fact = jobs.build_health_fact(spark, sf0001, str(tmp_path))
     plan = physical_plan(A.top_counties_by_measure(fact))
     assert "PartitionFilters: [isnotnull(measure_id" in plan and "DIABETES" in plan
@@ -58,7 +60,8 @@ def test_single_measure_reads_prune_partitions_and_columns(spark, sf0001, tmp_pa
 
 
 def test_jobs_of_one_measure_read_only_its_files(spark, sf0001):
-    
+    from vitalgrid import jobs
+
     for job in (jobs.top_counties_by_measure, jobs.counties_in_state, jobs.state_measure_ranking, jobs.uninsured_scatter):
         plan = physical_plan(job(spark, sf0001, measure="OBESITY"))
         assert "PartitionFilters: [isnotnull(measure_id" in plan and "= OBESITY)" in plan
@@ -164,3 +167,9 @@ def test_wide_extract_does_not_sort_the_fact_by_measure_first(spark, sf0001):
     models = CountyHealthModels(spark, sf0001)
     assert models.wide.count() > 0
     assert "fact" not in vars(models)
+
+
+def test_long_extracts_do_not_sort_the_fact_by_measure_first(spark, sf0001, tmp_path):
+    jobs.forget_models()
+    jobs.export_long_extracts(spark, sf0001, str(tmp_path))
+    assert "fact" not in vars(jobs._models(spark, sf0001))
