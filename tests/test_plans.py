@@ -11,7 +11,7 @@ from vitalgrid import jobs
 from vitalgrid.operators.sequence import equal_count_buckets as buckets
 from vitalgrid.plans import analyses as A
 from vitalgrid.plans import insights as I
-from vitalgrid.plans import estimates, marts, quality, repair, summary
+from vitalgrid.plans import estimates, marts, quality, refresh, repair, summary
 from vitalgrid.plans.models import CountyHealthModels
 from vitalgrid.sources import landed
 
@@ -173,3 +173,12 @@ def test_long_extracts_do_not_sort_the_fact_by_measure_first(spark, sf0001, tmp_
     jobs.forget_models()
     jobs.export_long_extracts(spark, sf0001, str(tmp_path))
     assert "fact" not in vars(jobs._models(spark, sf0001))
+
+
+def test_refresh_writes_its_extracts_from_rows_that_lie_by_county(spark, sf0001, tmp_path, monkeypatch):
+    read = []
+    for name in ("export_long_extracts", "write_wide_extract"):
+        write = getattr(refresh, name)
+        monkeypatch.setattr(refresh, name, lambda df, *rest, write=write: (read.extend(df.inputFiles()), write(df, *rest))[1])
+    jobs.refresh_with_updates(spark, sf0001, str(tmp_path))
+    assert read and not [file for file in read if "measure_id=" in file]
